@@ -107,7 +107,7 @@ def _event_time_sql(c: str) -> str:
     )
 
 
-def _survivors_sql(table: str, tiebreak: list[str], where: str = "TRUE") -> str:
+def survivors_sql(table: str, tiebreak: list[str], where: str = "TRUE") -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in tiebreak)
     return (
         f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_LANDING_DATE_SQL} DESC NULLS LAST, "
@@ -119,7 +119,7 @@ CLEAN_ADVERTISERS_SQL = (
     "SELECT id, trim(coalesce(advertiser_name, 'unknown'), ' ') AS advertiser_name, "
     "upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
     "trim(coalesce(industry, 'unknown'), ' ') AS industry, trim(website, ' ') AS website FROM ("
-    + _survivors_sql("raw_advertisers", ["advertiser_name", "country", "industry", "website"], "id IS NOT NULL")
+    + survivors_sql("raw_advertisers", ["advertiser_name", "country", "industry", "website"], "id IS NOT NULL")
     + ")"
 )
 
@@ -127,7 +127,7 @@ CLEAN_CAMPAIGNS_SQL = (
     "SELECT id, advertiser_id, trim(coalesce(campaign_name, 'unknown'), ' ') AS campaign_name, "
     "trim(coalesce(channel, 'unknown'), ' ') AS channel, coalesce(daily_budget_usd, 0.0) AS daily_budget_usd, "
     "trim(coalesce(objective, 'unknown'), ' ') AS objective FROM ("
-    + _survivors_sql("raw_campaigns", ["advertiser_id", "campaign_name", "channel", "daily_budget_usd", "objective"],
+    + survivors_sql("raw_campaigns", ["advertiser_id", "campaign_name", "channel", "daily_budget_usd", "objective"],
                      "id IS NOT NULL AND advertiser_id IS NOT NULL")
     + ")"
 )
@@ -135,27 +135,27 @@ CLEAN_CAMPAIGNS_SQL = (
 CLEAN_ADS_SQL = (
     "SELECT id, campaign_id, trim(coalesce(creative_url, 'unknown'), ' ') AS creative_url, "
     "trim(coalesce(format, 'unknown'), ' ') AS format FROM ("
-    + _survivors_sql("raw_ads", ["campaign_id", "creative_url", "format"], "id IS NOT NULL AND campaign_id IS NOT NULL")
+    + survivors_sql("raw_ads", ["campaign_id", "creative_url", "format"], "id IS NOT NULL AND campaign_id IS NOT NULL")
     + ")"
 )
 
 CLEAN_IMPRESSIONS_SQL = (
     "SELECT id, ad_id, coalesce(cost_usd, 0.0) AS cost_usd, upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
     + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + _survivors_sql("raw_impressions", ["ad_id", "cost_usd", "country", "timestamp", "device"],
+    + survivors_sql("raw_impressions", ["ad_id", "cost_usd", "country", "timestamp", "device"],
                      "id IS NOT NULL AND ad_id IS NOT NULL")
     + ")"
 )
 
 CLEAN_CLICKS_SQL = (
     "SELECT id, impression_id, cost_usd, " + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + _survivors_sql("raw_clicks", ["impression_id", "cost_usd", "timestamp"])
+    + survivors_sql("raw_clicks", ["impression_id", "cost_usd", "timestamp"])
     + ")"
 )
 
 CLEAN_CONVERSIONS_SQL = (
     "SELECT click_id, value_usd, id, " + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + _survivors_sql("raw_conversions", ["click_id", "value_usd", "timestamp"])
+    + survivors_sql("raw_conversions", ["click_id", "value_usd", "timestamp"])
     + ")"
 )
 
