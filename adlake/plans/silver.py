@@ -115,49 +115,47 @@ def survivors_sql(table: str, tiebreak: list[str], where: str = "TRUE") -> str:
     )
 
 
-CLEAN_ADVERTISERS_SQL = (
-    "SELECT id, trim(coalesce(advertiser_name, 'unknown'), ' ') AS advertiser_name, "
-    "upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
-    "trim(coalesce(industry, 'unknown'), ' ') AS industry, trim(website, ' ') AS website FROM ("
-    + survivors_sql("raw_advertisers", ["advertiser_name", "country", "industry", "website"], "id IS NOT NULL")
-    + ")"
-)
-
-CLEAN_CAMPAIGNS_SQL = (
-    "SELECT id, advertiser_id, trim(coalesce(campaign_name, 'unknown'), ' ') AS campaign_name, "
-    "trim(coalesce(channel, 'unknown'), ' ') AS channel, coalesce(daily_budget_usd, 0.0) AS daily_budget_usd, "
-    "trim(coalesce(objective, 'unknown'), ' ') AS objective FROM ("
-    + survivors_sql("raw_campaigns", ["advertiser_id", "campaign_name", "channel", "daily_budget_usd", "objective"],
-                     "id IS NOT NULL AND advertiser_id IS NOT NULL")
-    + ")"
-)
-
-CLEAN_ADS_SQL = (
-    "SELECT id, campaign_id, trim(coalesce(creative_url, 'unknown'), ' ') AS creative_url, "
-    "trim(coalesce(format, 'unknown'), ' ') AS format FROM ("
-    + survivors_sql("raw_ads", ["campaign_id", "creative_url", "format"], "id IS NOT NULL AND campaign_id IS NOT NULL")
-    + ")"
-)
-
-CLEAN_IMPRESSIONS_SQL = (
-    "SELECT id, ad_id, coalesce(cost_usd, 0.0) AS cost_usd, upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
-    + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + survivors_sql("raw_impressions", ["ad_id", "cost_usd", "country", "timestamp", "device"],
-                     "id IS NOT NULL AND ad_id IS NOT NULL")
-    + ")"
-)
-
-CLEAN_CLICKS_SQL = (
-    "SELECT id, impression_id, cost_usd, " + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + survivors_sql("raw_clicks", ["impression_id", "cost_usd", "timestamp"])
-    + ")"
-)
-
-CLEAN_CONVERSIONS_SQL = (
-    "SELECT click_id, value_usd, id, " + _event_time_sql("timestamp") + " AS timestamp FROM ("
-    + survivors_sql("raw_conversions", ["click_id", "value_usd", "timestamp"])
-    + ")"
-)
+_CLEAN_SELECT = {
+    "advertisers": (
+        "SELECT id, trim(coalesce(advertiser_name, 'unknown'), ' ') AS advertiser_name, "
+        "upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
+        "trim(coalesce(industry, 'unknown'), ' ') AS industry, trim(website, ' ') AS website",
+        ["advertiser_name", "country", "industry", "website"], "id IS NOT NULL"),
+    "campaigns": (
+        "SELECT id, advertiser_id, trim(coalesce(campaign_name, 'unknown'), ' ') AS campaign_name, "
+        "trim(coalesce(channel, 'unknown'), ' ') AS channel, coalesce(daily_budget_usd, 0.0) AS daily_budget_usd, "
+        "trim(coalesce(objective, 'unknown'), ' ') AS objective",
+        ["advertiser_id", "campaign_name", "channel", "daily_budget_usd", "objective"],
+        "id IS NOT NULL AND advertiser_id IS NOT NULL"),
+    "ads": (
+        "SELECT id, campaign_id, trim(coalesce(creative_url, 'unknown'), ' ') AS creative_url, "
+        "trim(coalesce(format, 'unknown'), ' ') AS format",
+        ["campaign_id", "creative_url", "format"], "id IS NOT NULL AND campaign_id IS NOT NULL"),
+    "impressions": (
+        "SELECT id, ad_id, coalesce(cost_usd, 0.0) AS cost_usd, upper(trim(coalesce(country, 'unknown'), ' ')) AS country, "
+        + _event_time_sql("timestamp") + " AS timestamp",
+        ["ad_id", "cost_usd", "country", "timestamp", "device"], "id IS NOT NULL AND ad_id IS NOT NULL"),
+    "clicks": (
+        "SELECT id, impression_id, cost_usd, " + _event_time_sql("timestamp") + " AS timestamp",
+        ["impression_id", "cost_usd", "timestamp"], "TRUE"),
+    "conversions": (
+        "SELECT click_id, value_usd, id, " + _event_time_sql("timestamp") + " AS timestamp",
+        ["click_id", "value_usd", "timestamp"], "TRUE"),
+}
+
+
+def clean_sql(entity: str, source: str | None = None) -> str:
+    """Reference SQL cleaning ``source`` (a table name or a parenthesised query) as ``entity``."""
+    select, tiebreak, keep = _CLEAN_SELECT[entity]
+    return f"{select} FROM ({survivors_sql(source or f'raw_{entity}', tiebreak, keep)})"
+
+
+CLEAN_ADVERTISERS_SQL = clean_sql("advertisers")
+CLEAN_CAMPAIGNS_SQL = clean_sql("campaigns")
+CLEAN_ADS_SQL = clean_sql("ads")
+CLEAN_IMPRESSIONS_SQL = clean_sql("impressions")
+CLEAN_CLICKS_SQL = clean_sql("clicks")
+CLEAN_CONVERSIONS_SQL = clean_sql("conversions")
 
 # A WITH-clause prefix naming the six silver tables for other reference queries.
 SILVER_CTES_SQL = (
