@@ -1,0 +1,113 @@
+"""Replay landed history as a stream, one landing date per micro-batch.
+
+``landing_days`` is a bounded streaming source of landing dates: every
+trigger admits the next date, so a query started with the default trigger
+runs one micro-batch per date and ``processAllAvailable()`` returns once
+the last date is done. Joined to a table of landed rows (stream-static
+join on the landing date), it yields the rows of each landing file in the
+order the files arrived, the way the daily feed delivers them. State,
+watermarks and checkpoints are then Structured Streaming's own.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from adlake.functions.columns import landing_date
+
+SOURCE_NAME = "landing_days"
+
+
+class _DayRange(InputPartition):
+    def __init__(self, first: int, last: int) -> None:
+        self.first = first
+        self.last = last
+
+
+class _LandingDaysReader(DataSourceStreamReader):
+    def __init__(self, options: dict) -> None:
+        self.start = dt.date.fromisoformat(options["start"])
+        self.days = (dt.date.fromisoformat(options["end"]) - self.start).days + 1
+        self.per_batch = int(options.get("daysPerBatch", "1"))
+        # A query restarted on an existing checkpoint passes the days already admitted.
+        self.admitted = int(options.get("admitted", "0"))
+
+    def initialOffset(self) -> dict:
+        return {"day": 0}
+
+    def latestOffset(self) -> dict:
+        self.admitted = min(self.days, self.admitted + self.per_batch)
+        return {"day": self.admitted}
+
+    def partitions(self, start: dict, end: dict):
+        if end["day"] <= start["day"]:
+            return []
+        return [_DayRange(start["day"], end["day"])]
+
+    def read(self, partition: _DayRange):
+        for i in range(partition.first, partition.last):
+            yield (self.start + dt.timedelta(days=i),)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class LandingDays(DataSource):
+    """Streaming source of consecutive dates from option ``start`` to ``end``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return "landing_date date"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _LandingDaysReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(LandingDays)
+
+
+def replay(spark: SparkSession, landed: DataFrame, start: dt.date, end: dt.date, days_per_batch: int = 1,
+           admitted_days: int = 0) -> DataFrame:
+    """Stream the rows of ``landed`` (with a ``landing_file`` column) in landing-date order.
+
+    Dates run from ``start`` to ``end``. To resume a stopped query on its
+    checkpoint, pass the number of dates it had admitted as ``admitted_days``
+    and a later ``end``.
+    """
+    register(spark)
+    ticks = (spark.readStream.format(SOURCE_NAME).option("start", start.isoformat())
+             .option("end", end.isoformat()).option("daysPerBatch", str(days_per_batch))
+             .option("admitted", str(admitted_days)).load())
+    rows = landed.withColumn("_landing_date", landing_date("landing_file"))
+    return ticks.join(rows, ticks["landing_date"] == rows["_landing_date"]).drop("landing_date", "_landing_date")
+
+
+def first_within_batches(rows: DataFrame, keys: list[str], start: dt.date, days_per_batch: int) -> DataFrame:
+    """Keep, per key and replay batch, only the first-landed row.
+
+    A micro-batch holds ``days_per_batch`` landing dates; Structured
+    Streaming's deduplication keeps an arbitrary row among copies that arrive
+    in the same micro-batch, so copies inside one batch are resolved here by
+    landing order (then by the remaining columns), which makes "first
+    arrival wins" exact for any batch size.
+    """
+    from adlake.operators.dedup import earliest_per_key
+
+    block = F.floor(F.datediff(landing_date("landing_file"), F.lit(start)) / F.lit(days_per_batch))
+    tagged = rows.withColumn("_block", block)
+    return earliest_per_key(tagged, [*keys, "_block"]).drop("_block")
+
+
+def landing_bounds(landed: DataFrame) -> tuple[dt.date, dt.date]:
+    b = landed.agg(F.min(landing_date("landing_file")).alias("lo"), F.max(landing_date("landing_file")).alias("hi")).first()
+    if b["lo"] is None:
+        raise ValueError("no landing dates to replay")
+    return b["lo"], b["hi"]
