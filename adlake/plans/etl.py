@@ -106,8 +106,9 @@ def refresh_silver(lake: Lake, sources: Mapping[str, DataFrame] | None = None,
     for entity in entities:
         spec = ENTITIES[entity]
         src = sources[entity] if sources is not None else read_bronze(lake.spark, lake.bronze, entity)
+        # Survivor selection leaves one row per key, so the merge needs no duplicate-key check.
         merge_into_table(lake.spark, clean_entity(src, entity), lake.silver(entity), spec.keys, spec.silver_ddl,
-                         null_safe=null_safe)
+                         null_safe=null_safe, unique_source=True)
 
 
 def rebuild_gold(lake: Lake, period: tuple[str, str] = REFERENCE_PERIOD) -> None:

@@ -91,17 +91,21 @@ def merge_into_table(
     keys: Sequence[str],
     schema: StructType | str,
     null_safe: bool = False,
+    unique_source: bool = False,
 ) -> DataFrame:
     """Upsert ``source`` into the table at ``path`` by ``keys``.
 
     Matching target rows are replaced whole (NULLs included), new keys are
     inserted and target-only rows stay. Duplicate non-null source keys fail
-    the merge before anything is written. Creates the table if absent.
+    the merge before anything is written, unless the caller vouches for
+    ``unique_source`` (e.g. survivor selection output, one row per key).
+    Creates the table if absent.
     """
     create_table(spark, path, schema)
     target_schema = table_schema(spark, path)
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target_schema.fields])
-    check_unique_keys(source, keys)
+    if not unique_source:
+        check_unique_keys(source, keys)
     target = spark.read.parquet(path)
     merged = merge_by_key(target, source, keys, null_safe=null_safe)
     staging = _staging_path(path)
