@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlake.session import checkpoint_root
+
 _PART_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 BROADCAST_GROUP_LIMIT = 100_000
 
@@ -30,6 +32,7 @@ def nearest_rank_percentiles(
 ) -> DataFrame:
     """One row per group: ``n`` and ``p<percent>`` columns (NULL values are ignored)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     group_cols = list(group_cols)
     values = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

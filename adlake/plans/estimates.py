@@ -14,6 +14,7 @@ from adlake.functions.columns import utc_date
 from adlake.operators.sketches import bernoulli_draw, heavy_hitters
 from adlake.plans.facts import ad_dimension, impression_facts
 from adlake.plans.silver import Silver
+from adlake.session import checkpoint_root
 
 
 def approx_distinct_countries_per_ad(impressions: DataFrame) -> DataFrame:
@@ -162,6 +163,7 @@ def fit_beta_binomial(pairs: DataFrame, max_evals: int = 60) -> tuple[float, flo
 
 def smoothed_ctr_empirical_bayes(s: Silver) -> DataFrame:
     """Per-ad CTR shrunk toward a beta prior fitted to all ads by maximum likelihood."""
+    checkpoint_root(s.spark)
     facts = impression_facts(s.impressions.select("id", "ad_id"), s.clicks)
     per_ad = facts.groupBy("ad_id").agg(F.count(F.lit(1)).alias("impressions"),
                                         F.sum("clicked").cast("long").alias("clicked"))

@@ -112,3 +112,10 @@ def merge_into_table(
     merged.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def sql_over(df: DataFrame, query: str) -> DataFrame:
+    """Run SQL over ``df`` registered under a fresh view name, referenced as ``{view}`` in ``query``."""
+    view = f"adlake_view_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query.format(view=view))

@@ -134,3 +134,11 @@ def test_overwrite_replaces_rows_and_refuses_other_columns(spark, tmp_path):
     with pytest.raises(SchemaMismatchError):
         overwrite_table(spark, spark.createDataFrame([("y",)], "k string"), path, ddl)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("z", 9)]
+
+
+def test_sql_over_a_named_result(spark):
+    from adlake.sources.tables import sql_over
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "id bigint, k string")
+    out = sql_over(df, "SELECT k, count(*) AS n FROM {view} GROUP BY k ORDER BY k").collect()
+    assert [(r.k, r.n) for r in out] == [("a", 2), ("b", 1)]
