@@ -107,6 +107,10 @@ def merge_into_table(
     if not unique_source:
         check_unique_keys(source, keys)
     target = spark.read.parquet(path)
+    if target.limit(1).count() == 0:
+        # Nothing to keep: the merge result is the source itself, and a failed write loses nothing.
+        source.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     merged = merge_by_key(target, source, keys, null_safe=null_safe)
     staging = _staging_path(path)
     merged.write.mode("overwrite").parquet(staging)
