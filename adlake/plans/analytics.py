@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adlake.functions.columns import round_half_up, utc_date, utc_hour_start
 from adlake.operators.quantiles import nearest_rank_percentiles
 from adlake.plans.facts import ad_dimension, impression_facts, money
-from adlake.plans.reports import REFERENCE_PERIOD, in_period
+from adlake.plans.reports import DEFAULT_PERIOD, in_period
 from adlake.plans.silver import SILVER_CTES_SQL, Silver, survivors_sql
 
 
@@ -140,8 +140,8 @@ def hourly_impressions_by_country(s: Silver) -> DataFrame:
 PIVOT_COUNTRIES = ("US", "BR", "AR", "MX", "ES")
 
 
-def ctr_pivot_format_country(s: Silver, start: str = REFERENCE_PERIOD[0], end: str = REFERENCE_PERIOD[1]) -> DataFrame:
-    """Format x country CTR matrix with the reference report's counting and period."""
+def ctr_pivot_format_country(s: Silver, start: str = DEFAULT_PERIOD[0], end: str = DEFAULT_PERIOD[1]) -> DataFrame:
+    """Format x country CTR matrix with the gold report's counting and period."""
     imps = s.impressions.where(in_period("timestamp", start, end)).select("id", "ad_id", "country")
     facts = impression_facts(imps, s.clicks)
     bucket = F.when(F.col("country").isin(*PIVOT_COUNTRIES), F.col("country")).otherwise(F.lit("other"))
@@ -373,7 +373,7 @@ impression_to_click_latency_query = _q(impression_to_click_latency)
 click_to_conversion_latency_query = _q(click_to_conversion_latency)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ expected-result SQL
 # DuckDB statements over views raw_<entity>; SILVER_CTES_SQL defines silver.
 
 _ROUND2 = "round(cast(cast({x} AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"

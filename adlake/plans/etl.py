@@ -29,7 +29,7 @@ from adlake.plans.reports import ADVERTISER_IMPRESSIONS_SQL as _ADV_SQL
 from adlake.plans.reports import (
     AD_FORMAT_PERFORMANCE_DDL,
     ADVERTISER_IMPRESSIONS_DDL,
-    REFERENCE_PERIOD,
+    DEFAULT_PERIOD,
     ad_format_performance,
     advertiser_impressions,
 )
@@ -111,7 +111,7 @@ def refresh_silver(lake: Lake, sources: Mapping[str, DataFrame] | None = None,
                          null_safe=null_safe, unique_source=True)
 
 
-def rebuild_gold(lake: Lake, period: tuple[str, str] = REFERENCE_PERIOD) -> None:
+def rebuild_gold(lake: Lake, period: tuple[str, str] = DEFAULT_PERIOD) -> None:
     s = {e: lake.read_silver(e) for e in ENTITY_ORDER}
     overwrite_table(lake.spark, ad_format_performance(s["ads"], s["impressions"], s["clicks"], *period),
                     lake.gold("ad_format_performance"), AD_FORMAT_PERFORMANCE_DDL)
@@ -142,7 +142,7 @@ def table_counts(lake: Lake) -> DataFrame:
         "layer", "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
-def run_daily_etl(lake: Lake, raw: Mapping[str, DataFrame], period: tuple[str, str] = REFERENCE_PERIOD,
+def run_daily_etl(lake: Lake, raw: Mapping[str, DataFrame], period: tuple[str, str] = DEFAULT_PERIOD,
                   stop_after: str | None = None) -> DataFrame:
     """Create tables, land, load new files, refresh silver, rebuild gold; returns table row counts.
 
@@ -272,7 +272,7 @@ def refresh_change_summary_query(spark: SparkSession, data_dir: str) -> DataFram
     return out
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ expected-result SQL
 
 _LD = r"try_cast(regexp_extract(landing_file, '_(\d{4}-\d{2}-\d{2})\.json$', 1) AS DATE)"
 _ENTITY_OF = r"nullif(regexp_extract(landing_file, '^(.+)_(\d{4}-\d{2}-\d{2})\.json$', 1), '')"

@@ -18,7 +18,8 @@ from adlake.plans.silver import SILVER_CTES_SQL, Silver
 from adlake.session import ensure_utc, new_run_dir
 from adlake.sources.tables import overwrite_table
 
-REFERENCE_PERIOD = ("2025-01-01", "2027-12-31")
+# Standing period of the gold format report, start and end dates inclusive.
+DEFAULT_PERIOD = ("2025-01-01", "2027-12-31")
 
 AD_FORMAT_PERFORMANCE_DDL = (
     "format string, country string, total_impressions bigint, total_clicks bigint, ctr double, "
@@ -59,8 +60,8 @@ def ad_format_performance(
     ads: DataFrame,
     impressions: DataFrame,
     clicks: DataFrame,
-    start: str = REFERENCE_PERIOD[0],
-    end: str = REFERENCE_PERIOD[1],
+    start: str = DEFAULT_PERIOD[0],
+    end: str = DEFAULT_PERIOD[1],
     distinct_impressions: bool = False,
     whole_end_day: bool = False,
 ) -> DataFrame:
@@ -136,7 +137,7 @@ def _advertiser_order() -> list:
 
 
 def ad_format_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold format x country report for the reference period, published to a gold table."""
+    """Gold format x country report for the default period, published to a gold table."""
     s = Silver(spark, data_dir)
     report = ad_format_performance(s.ads, s.impressions, s.clicks)
     return publish(spark, report, f"{new_run_dir(spark, 'gold')}/ad_format_performance", AD_FORMAT_PERFORMANCE_DDL,
@@ -185,7 +186,7 @@ def overwrite_gold_report_query(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path).orderBy(*_ad_format_order())
 
 
-# Reference SQL (DuckDB) for the reports; each impression with k clicks counts k times.
+# Expected-result SQL (DuckDB) for the reports; each impression with k clicks counts k times.
 _CTR_ROUND_SQL = "round(cast(cast({x} AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"
 
 

@@ -91,7 +91,7 @@ def clean_conversions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return Silver(spark, data_dir).conversions
 
 
-# Reference SQL (DuckDB dialect) stating what each silver table holds. The
+# Expected-result SQL (DuckDB dialect) stating what each silver table holds. The
 # raw tables are views named ``raw_<entity>``. Used by the test-suite.
 
 _LANDING_DATE_SQL = r"try_cast(regexp_extract(landing_file, '_(\d{4}-\d{2}-\d{2})\.json$', 1) AS DATE)"
@@ -145,7 +145,7 @@ _CLEAN_SELECT = {
 
 
 def clean_sql(entity: str, source: str | None = None) -> str:
-    """Reference SQL cleaning ``source`` (a table name or a parenthesised query) as ``entity``."""
+    """Expected-result SQL cleaning ``source`` (a table name or a parenthesised query) as ``entity``."""
     select, tiebreak, keep = _CLEAN_SELECT[entity]
     return f"{select} FROM ({survivors_sql(source or f'raw_{entity}', tiebreak, keep)})"
 
@@ -157,7 +157,7 @@ CLEAN_IMPRESSIONS_SQL = clean_sql("impressions")
 CLEAN_CLICKS_SQL = clean_sql("clicks")
 CLEAN_CONVERSIONS_SQL = clean_sql("conversions")
 
-# A WITH-clause prefix naming the six silver tables for other reference queries.
+# A WITH-clause prefix naming the six silver tables for other expected-result queries.
 SILVER_CTES_SQL = (
     f"WITH advertisers AS ({CLEAN_ADVERTISERS_SQL}), campaigns AS ({CLEAN_CAMPAIGNS_SQL}), ads AS ({CLEAN_ADS_SQL}), "
     f"impressions AS ({CLEAN_IMPRESSIONS_SQL}), clicks AS ({CLEAN_CLICKS_SQL}), conversions AS ({CLEAN_CONVERSIONS_SQL})"

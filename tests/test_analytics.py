@@ -1,4 +1,4 @@
-"""Analytic queries against their reference SQL on the small odd-rows data set."""
+"""Analytic queries against their expected-result SQL on the small odd-rows data set."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, odd_dir, name):
+def test_matches_expected_sql(spark, odd_dir, name):
     query = getattr(a, f"{name}_query")
     sql = getattr(a, f"{name.upper()}_SQL")
     assert_same_rows(query(spark, odd_dir), duckdb_over(odd_dir), sql, rel_tol=1e-9)

@@ -15,7 +15,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_expected_sql(spark, small_dir, name):
     query = getattr(etl, f"{name}_query")
     sql = getattr(etl, f"{name.upper()}_SQL")
     assert_same_rows(query(spark, small_dir), duckdb_over(small_dir), sql)

@@ -1,4 +1,4 @@
-"""Silver cleaning and the two gold reports against their reference SQL."""
+"""Silver cleaning and the two gold reports against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duckdb_over(odd_dir), sql)
 
 
