@@ -87,6 +87,7 @@ def orphan_key_report(s: Silver) -> DataFrame:
 
 
 def ctr_by_channel_objective(s: Silver) -> DataFrame:
+    """All-time CTR (percent) per campaign channel and objective, each impression counted once."""
     facts = impression_facts(s.impressions, s.clicks)
     per_ad = facts.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n"), F.sum("clicked").alias("k"))
     g = per_ad.join(ad_dimension(s.ads, s.campaigns), "ad_id").groupBy("channel", "objective").agg(
@@ -96,6 +97,7 @@ def ctr_by_channel_objective(s: Silver) -> DataFrame:
 
 
 def daily_ctr_by_format(s: Silver) -> DataFrame:
+    """Impressions, clicks (whenever clicked) and CTR per UTC day and ad format."""
     facts = impression_facts(s.impressions.where(F.col("timestamp").isNotNull()), s.clicks)
     per_ad = facts.groupBy("ad_id", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("click_ids").alias("c"))
@@ -105,6 +107,7 @@ def daily_ctr_by_format(s: Silver) -> DataFrame:
 
 
 def cpc_cpm_by_format(s: Silver) -> DataFrame:
+    """Cost per thousand impressions and cost per click per ad format, unrounded."""
     facts = impression_facts(s.impressions, s.clicks)
     per_ad = facts.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(money("cost_usd")).alias("ic"),
@@ -132,6 +135,7 @@ def device_breakdown(s: Silver) -> DataFrame:
 
 
 def hourly_impressions_by_country(s: Silver) -> DataFrame:
+    """Impressions and cost per UTC clock hour and viewer country."""
     i = s.impressions.where(F.col("timestamp").isNotNull())
     return i.groupBy(utc_hour_start("timestamp").alias("hour_start"), "country").agg(
         F.count(F.lit(1)).alias("impressions"), _dbl(F.sum(money("cost_usd"))).alias("cost"))
@@ -173,6 +177,7 @@ def campaign_daily_spend(s: Silver, impressions: DataFrame | None = None, clicks
 
 
 def budget_pacing_alerts(s: Silver) -> DataFrame:
+    """Campaign-days whose spend (impressions plus their clicks) exceeds the daily budget."""
     spend = campaign_daily_spend(s)
     budgets = s.campaigns.select(F.col("id").alias("campaign_id"), "daily_budget_usd")
     j = spend.join(budgets, "campaign_id").where(F.col("spend") > F.col("daily_budget_usd"))
@@ -182,6 +187,7 @@ def budget_pacing_alerts(s: Silver) -> DataFrame:
 
 
 def roas_by_advertiser(s: Silver) -> DataFrame:
+    """Conversion value over impression and click spend per advertiser."""
     facts = impression_facts(s.impressions, s.clicks, s.conversions)
     per_ad = facts.groupBy("ad_id").agg(
         F.sum(money("cost_usd")).alias("ic"), F.sum("click_cost").alias("cc"), F.sum("conversion_value").alias("cv"))
@@ -192,6 +198,7 @@ def roas_by_advertiser(s: Silver) -> DataFrame:
 
 
 def conversion_funnel_by_campaign(s: Silver) -> DataFrame:
+    """Impression, click and conversion counts and rates per campaign."""
     facts = impression_facts(s.impressions, s.clicks, s.conversions)
     per_ad = facts.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("clicked").alias("k"), F.sum("click_ids").alias("c"),
@@ -209,6 +216,7 @@ def _spend_per_ad(s: Silver) -> DataFrame:
 
 
 def advertiser_share_of_spend(s: Silver) -> DataFrame:
+    """Each advertiser's impression spend and its percentage of the total."""
     per_adv = _spend_per_ad(s).join(ad_dimension(s.ads, s.campaigns, s.advertisers), "ad_id").groupBy(
         "advertiser_id").agg(F.sum("spend").alias("spend"))
     # The grand total is a one-row aggregate joined back by broadcast.
@@ -219,6 +227,7 @@ def advertiser_share_of_spend(s: Silver) -> DataFrame:
 
 
 def spend_rollup_hierarchy(s: Silver) -> DataFrame:
+    """Impressions and spend rolled up over advertiser, campaign and ad with subtotals."""
     per_ad = _spend_per_ad(s).join(ad_dimension(s.ads, s.campaigns, s.advertisers), "ad_id")
     r = per_ad.rollup("advertiser_id", "campaign_id", "ad_id").agg(
         F.sum("n").cast("long").alias("impressions"), F.sum("spend").alias("spend"),
@@ -230,6 +239,7 @@ def spend_rollup_hierarchy(s: Silver) -> DataFrame:
 
 
 def top_countries_by_spend(s: Silver, k: int = 3) -> DataFrame:
+    """The three viewer countries with the highest impression spend per advertiser."""
     per_ad = s.impressions.groupBy("ad_id", "country").agg(
         F.count(F.lit(1)).alias("n"), F.sum(money("cost_usd")).alias("spend"))
     g = per_ad.join(ad_dimension(s.ads, s.campaigns, s.advertisers), "ad_id").groupBy("advertiser_id", "country").agg(
@@ -244,6 +254,7 @@ def top_countries_by_spend(s: Silver, k: int = 3) -> DataFrame:
 
 
 def top_ads_by_ctr(s: Silver, k: int = 5, min_impressions: int = 100) -> DataFrame:
+    """The five ads with the highest CTR per campaign among ads with at least 100 impressions."""
     facts = impression_facts(s.impressions, s.clicks)
     per_ad = facts.groupBy("ad_id").agg(F.count(F.lit(1)).alias("impressions"), F.sum("clicked").cast("long").alias("clicked"))
     per_ad = per_ad.where(F.col("impressions") >= min_impressions).join(ad_dimension(s.ads), "ad_id")
@@ -254,6 +265,7 @@ def top_ads_by_ctr(s: Silver, k: int = 5, min_impressions: int = 100) -> DataFra
 
 
 def top_ads_by_impression_share(s: Silver, k: int = 10) -> DataFrame:
+    """The ten ads with the most impressions and their share of all impressions."""
     imps = s.impressions
     counts = imps.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.count(F.lit(1)).alias("impressions"))
     top = counts.orderBy(F.desc("impressions"), F.asc("ad_id")).limit(k)
@@ -265,6 +277,7 @@ def top_ads_by_impression_share(s: Silver, k: int = 10) -> DataFrame:
 
 
 def rolling_7day_ctr_by_campaign(s: Silver) -> DataFrame:
+    """Trailing seven-day impressions, clicked impressions and CTR per campaign and day."""
     facts = impression_facts(s.impressions.where(F.col("timestamp").isNotNull()), s.clicks)
     per_ad = facts.groupBy("ad_id", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("clicked").alias("k"))
@@ -277,6 +290,7 @@ def rolling_7day_ctr_by_campaign(s: Silver) -> DataFrame:
 
 
 def last_click_attribution(s: Silver) -> DataFrame:
+    """Each conversion credited to its click, impression, ad, campaign and advertiser."""
     conv = s.conversions.where(F.col("id").isNotNull()).select(
         F.col("id").alias("conversion_id"), "click_id", "value_usd")
     clk = s.clicks.where(F.col("id").isNotNull()).select(F.col("id").alias("click_id"), "impression_id")
@@ -291,6 +305,7 @@ def last_click_attribution(s: Silver) -> DataFrame:
 
 
 def impression_to_click_latency(s: Silver) -> DataFrame:
+    """Click delay after the impression per format: count, mean and nearest-rank p50/p90."""
     c = s.clicks.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "impression_id", F.col("timestamp").alias("click_ts"))
     i = s.impressions.where(F.col("timestamp").isNotNull()).select(
@@ -304,6 +319,7 @@ def impression_to_click_latency(s: Silver) -> DataFrame:
 
 
 def click_to_conversion_latency(s: Silver) -> DataFrame:
+    """Conversion delay after the click per objective: count and nearest-rank p50/p90 minutes."""
     v = s.conversions.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "click_id", F.col("timestamp").alias("conv_ts"))
     c = s.clicks.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(

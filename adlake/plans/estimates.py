@@ -181,25 +181,31 @@ def smoothed_ctr_empirical_bayes(s: Silver) -> DataFrame:
 
 
 def approx_distinct_countries_per_ad_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimate of distinct viewer countries per ad, with exact impression counts."""
     return approx_distinct_countries_per_ad(Silver(spark, data_dir).impressions)
 
 
 def approx_cost_quantiles_by_format_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 impression cost per ad format."""
     s = Silver(spark, data_dir)
     return approx_cost_quantiles_by_format(s.ads, s.impressions)
 
 
 def approx_daily_unique_ads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimate of distinct ads shown per UTC day."""
     return approx_daily_unique_ads(Silver(spark, data_dir).impressions)
 
 
 def approx_top_ads_heavy_hitters_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads taking at least 1% of impressions, from a bounded-memory summary."""
     return approx_top_ads_heavy_hitters(Silver(spark, data_dir).impressions)
 
 
 def sampled_ctr_estimate_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR per format from a repeatable 10% Bernoulli sample of impressions."""
     return sampled_ctr_estimate(Silver(spark, data_dir))
 
 
 def smoothed_ctr_empirical_bayes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-ad CTR shrunk toward a beta prior fitted by maximum likelihood."""
     return smoothed_ctr_empirical_bayes(Silver(spark, data_dir))

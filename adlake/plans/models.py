@@ -160,20 +160,25 @@ def click_fraud_anomaly_scores(s: Silver, fast_seconds: float = 1.0) -> DataFram
 
 
 def click_prediction_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on impressions before June 2025 and score the later ones with P(click)."""
     return click_prediction_model(Silver(spark, data_dir))
 
 
 def conversion_value_regression_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on conversions before June 2025 and predict the value of the later ones."""
     return conversion_value_regression(Silver(spark, data_dir))
 
 
 def ad_performance_kmeans_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means performance segments of ads."""
     return ad_performance_kmeans(Silver(spark, data_dir))
 
 
 def ctr_forecast_next_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day CTR forecast per ad format."""
     return ctr_forecast_next_day(Silver(spark, data_dir))
 
 
 def click_fraud_anomaly_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly scores of (ad, country) cells for unusual clicking."""
     return click_fraud_anomaly_scores(Silver(spark, data_dir))
