@@ -34,9 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent)."""
+    """Pin the session time zone to UTC and store timestamps as INT64 micros (idempotent).
+
+    INT64 timestamps carry Parquet min/max statistics, so time filters on
+    stored tables can skip row groups; the legacy INT96 type cannot.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
