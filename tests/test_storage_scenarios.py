@@ -142,3 +142,26 @@ def test_sql_over_a_named_result(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "id bigint, k string")
     out = sql_over(df, "SELECT k, count(*) AS n FROM {view} GROUP BY k ORDER BY k").collect()
     assert [(r.k, r.n) for r in out] == [("a", 2), ("b", 1)]
+
+
+def test_loading_in_batches_gives_the_same_bronze(spark, tmp_path):
+    # Made-up click files over five landing dates, one of them carrying an extra field.
+    files = {f"clicks_2025-01-0{d}.json": [{"id": d * 10 + i, "impression_id": i, "cost_usd": 0.5 * i,
+                                            **({"device": "ctv"} if d == 4 else {})} for i in range(3)]
+             for d in range(1, 6)}
+    roots = {}
+    for label, batches in (("one", [sorted(files)]), ("three", [sorted(files)[:2], sorted(files)[2:3],
+                                                               sorted(files)[3:]])):
+        root = str(tmp_path / label)
+        for name, rows in files.items():
+            _land(root, "clicks", name, _lines(rows))
+        log = LoadLog(spark, os.path.join(root, "load_log"))
+        for batch in batches:
+            load_new_files(spark, os.path.join(root, "landing"), os.path.join(root, "bronze"), "clicks", log,
+                           only=batch)
+        roots[label] = read_bronze(spark, os.path.join(root, "bronze"), "clicks")
+    cols = sorted(roots["one"].columns)
+    assert cols == sorted(roots["three"].columns)
+    a, b = roots["one"].select(*cols), roots["three"].select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == 15
