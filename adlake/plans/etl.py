@@ -78,6 +78,25 @@ class Lake:
     def read_silver(self, entity: str) -> DataFrame:
         return self.spark.read.parquet(self.silver(entity))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name every existing table of the lake as a session view for SQL.
+
+        Views are ``<prefix>bronze_<entity>``, ``<prefix>silver_<entity>`` and
+        ``<prefix>gold_<report>``; tables not created yet are skipped.
+        """
+        tables = [(f"bronze_{e}", f"{self.bronze}/{e}", True) for e in ENTITY_ORDER]
+        tables += [(f"silver_{e}", self.silver(e), False) for e in ENTITY_ORDER]
+        tables += [(f"gold_{r}", self.gold(r), False) for r in GOLD_TABLES]
+        named = []
+        for name, path, merge in tables:
+            try:
+                df = self.spark.read.option("mergeSchema", str(merge).lower()).parquet(path)
+            except AnalysisException:
+                continue
+            df.createOrReplaceTempView(f"{prefix}{name}")
+            named.append(f"{prefix}{name}")
+        return named
+
 
 def land_all(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Write every entity's records as landing files; one row per file written."""

@@ -165,3 +165,14 @@ def test_loading_in_batches_gives_the_same_bronze(spark, tmp_path):
     a, b = roots["one"].select(*cols), roots["three"].select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == 15
+
+
+def test_lake_tables_are_named_for_sql(spark, tmp_path):
+    from adlake.plans.etl import Lake
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.create_tables()
+    names = lake.register_views(prefix="t_")
+    assert "t_silver_impressions" in names and "t_gold_ad_format_performance" in names
+    assert not any(n.startswith("t_bronze_") for n in names)
+    assert spark.sql("SELECT count(*) AS n FROM t_silver_impressions").first().n == 0
