@@ -81,8 +81,9 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     n = max(len(words) - size + 1, min(len(words), 1))
     total = np.full(n, len(words) if len(words) < size else size, np.uint64)
     for i in range(min(size, len(words))):
-        total = mixed(total * np.uint64(BASE) + words[i : i + n])
-    return np.unique(total)
+        total = total * np.uint64(BASE) + words[i : i + n]
+    total = np.sort(mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])] if n else total
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
