@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.fingerprints import mixed
-from adlake.llm.tables import components, stored
+from adlake.llm.tables import components, probably_in, stored
 from adlake.sources.raw import read_table
 
 FREQUENT_SHINGLES = 250_000  # the most that are sent to every task: 2 MB
@@ -171,7 +171,9 @@ def packed_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(doc_id, shingles) for the wanted documents, each hash cut to its ``KEPT_BYTES`` high bytes."""
     pack = lambda text: shingles(text, size).view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :].tobytes()
     packed = F.pandas_udf(lambda texts: pd.Series([pack(t) for t in texts], dtype="object"), "binary")
-    slim = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    ids = wanted.select(F.col("doc").alias("doc_id")).distinct()
+    likely = docs.select(F.col("doc_id").cast("long"), "text").filter(probably_in(ids)(F.col("doc_id")))
+    slim = likely.join(ids, "doc_id", "left_semi")
     return stored(slim.select("doc_id", packed("text").alias("shingles")), "whole-sets")
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.session import new_run_dir
@@ -38,3 +42,31 @@ def components(links: DataFrame) -> DataFrame:
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
         state = now
+
+
+FILTER_BITS = 1 << 25  # 4 MB, however many ids there are
+PART_BYTES = 4096
+
+
+def probably_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test for membership in the single long column ``ids``, to run before a join.
+
+    It is true for all of them and for few others, as long as ids are few for the bitmap's fixed
+    size; with more ids it only spares less.
+    """
+
+    def slot(column: Column) -> Column:  # bitmaps count positions from 1
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+
+    slots = ids.select(slot(F.col(ids.columns[0])).alias("slot"))
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")))
+    bits = np.zeros((FILTER_BITS // 8 // PART_BYTES, PART_BYTES), np.uint8)
+    for part, bitmap in parts.collect():
+        bits[part - 1] = np.frombuffer(bitmap, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def found(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy("int64") - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return lambda column: F.pandas_udf(found, "boolean")(slot(column))
