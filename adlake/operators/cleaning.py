@@ -22,7 +22,6 @@ survivor shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -136,7 +135,3 @@ def clean_by_rules(df: DataFrame, spec: EntitySpec, on_error: str = "raise") ->
     conformed = conform_raw(df, spec, on_error)
     survivors = latest_per_key(conformed, spec.keys, spec.tiebreak, spec.landing_col)
     return apply_rules(survivors, spec)
-
-
-def required_columns(spec: EntitySpec, extra: Sequence[str] = ()) -> list[str]:
-    return [*spec.raw_names, spec.landing_col, *extra]

@@ -11,7 +11,6 @@ most (groups x percentiles) rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from adlake.session import checkpoint_root
 
 _PART_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
-BROADCAST_GROUP_LIMIT = 100_000
 
 
 def nearest_rank_percentiles(
@@ -57,10 +55,7 @@ def nearest_rank_percentiles(
     hit = targets.join(cells, group_cols).where(
         (F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_cnt"))
     ).select(*group_cols, "_p", "_pid", (F.col("_first") + F.col("_rank") - F.col("_before") - 1).alias("_local"))
-    # ``hit`` has one row per (group, percentile); broadcast it only when that is provably small.
-    small = groups.limit(BROADCAST_GROUP_LIMIT + 1).count() <= BROADCAST_GROUP_LIMIT
-    lookup = F.broadcast(hit) if small else hit
-    picked = positioned.join(lookup, [*group_cols, "_pid", "_local"]).select(*group_cols, "_p", "_v")
+    picked = positioned.join(hit, [*group_cols, "_pid", "_local"]).select(*group_cols, "_p", "_v")
     wide = picked.groupBy(*group_cols).pivot("_p", [float(p) for p in percents]).agg(F.first("_v"))
     for p in percents:
         wide = wide.withColumnRenamed(str(float(p)), f"p{_label(p)}")
@@ -69,10 +64,3 @@ def nearest_rank_percentiles(
 
 def _label(p: float) -> str:
     return str(int(p)) if float(p).is_integer() else str(p).replace(".", "_")
-
-
-def nearest_rank_position(p: float, n: int) -> int:
-    """1-based position of the p-th nearest-rank percentile among n values."""
-    from fractions import Fraction
-
-    return max(1, math.ceil(Fraction(str(p)) * n / 100))

@@ -157,6 +157,8 @@ def fit_beta_binomial(pairs: DataFrame, max_evals: int = 60) -> tuple[float, flo
             step_scale = min(1.0, step_scale * 2)
         else:
             step_scale /= 2
+    else:
+        raise RuntimeError(f"the beta-binomial fit did not converge in {max_evals} steps")
     a, b = np.exp(theta)
     return float(a), float(b)
 

@@ -2,7 +2,7 @@
 
 A lake root holds::
 
-    <root>/landing/<entity>/landing_file=<name>/   JSON Lines as landed
+    <root>/landing/<entity>_<date>.json            JSON as landed, one file per name
     <root>/bronze/<entity>/landing_file=<name>/    Parquet, every field as text
     <root>/load_log/                               one row per load attempt
     <root>/silver/<entity>/                        typed current state
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.columns import landing_date
+from adlake.operators.cleaning import EntitySpec, clean_by_rules
 from adlake.operators.merge import change_summary, check_unique_keys
+from adlake.plans.quality import landed_names, retry_failed_loads
 from adlake.plans.reports import AD_FORMAT_PERFORMANCE_SQL as _AFP_SQL
 from adlake.plans.reports import ADVERTISER_IMPRESSIONS_SQL as _ADV_SQL
 from adlake.plans.reports import (
@@ -52,12 +54,18 @@ GOLD_TABLES = {
 
 
 class Lake:
-    """Paths of one lake root."""
+    """Paths of one lake root and the entities it holds.
 
-    def __init__(self, spark: SparkSession, root: str, load_history: DataFrame | None = None) -> None:
+    ``entities`` maps names to specs, parents first; add a spec of your own and it is landed,
+    loaded and refreshed like the six built-in ones. The gold reports need those six.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, load_history: DataFrame | None = None,
+                 entities: Mapping[str, EntitySpec] = ENTITIES) -> None:
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.entities = dict(entities)
         self.landing = f"{self.root}/landing"
         self.bronze = f"{self.root}/bronze"
         self.log = LoadLog(spark, f"{self.root}/load_log", load_history)
@@ -70,8 +78,8 @@ class Lake:
 
     def create_tables(self) -> None:
         """Create the fixed-schema silver and gold tables if absent; existing rows stay."""
-        for entity in ENTITY_ORDER:
-            create_table(self.spark, self.silver(entity), ENTITIES[entity].silver_ddl)
+        for entity, spec in self.entities.items():
+            create_table(self.spark, self.silver(entity), spec.silver_ddl)
         for report, ddl in GOLD_TABLES.items():
             create_table(self.spark, self.gold(report), ddl)
 
@@ -84,8 +92,8 @@ class Lake:
         Views are ``<prefix>bronze_<entity>``, ``<prefix>silver_<entity>`` and
         ``<prefix>gold_<report>``; tables not created yet are skipped.
         """
-        tables = [(f"bronze_{e}", f"{self.bronze}/{e}", True) for e in ENTITY_ORDER]
-        tables += [(f"silver_{e}", self.silver(e), False) for e in ENTITY_ORDER]
+        tables = [(f"bronze_{e}", f"{self.bronze}/{e}", True) for e in self.entities]
+        tables += [(f"silver_{e}", self.silver(e), False) for e in self.entities]
         tables += [(f"gold_{r}", self.gold(r), False) for r in GOLD_TABLES]
         named = []
         for name, path, merge in tables:
@@ -107,26 +115,26 @@ def land_all(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_all(lake: Lake, entities: Iterable[str] = ENTITY_ORDER) -> DataFrame:
-    """Load every new landing file of the given entities into bronze."""
+def load_all(lake: Lake, entities: Iterable[str] | None = None) -> DataFrame:
+    """Load every new landing file of the given entities (default: all) into bronze."""
     out = None
-    for entity in entities:
+    for entity in entities or lake.entities:
         loaded = load_new_files(lake.spark, lake.landing, lake.bronze, entity, lake.log)
         out = loaded if out is None else out.unionByName(loaded)
     return out
 
 
 def refresh_silver(lake: Lake, sources: Mapping[str, DataFrame] | None = None,
-                   entities: Iterable[str] = ENTITY_ORDER, null_safe: bool = True) -> None:
+                   entities: Iterable[str] | None = None, null_safe: bool = True) -> None:
     """Clean each entity (from bronze unless ``sources`` are given) and merge it into silver by key.
 
     Each entity is committed separately.
     """
-    for entity in entities:
-        spec = ENTITIES[entity]
+    for entity in entities or lake.entities:
+        spec = lake.entities[entity]
         src = sources[entity] if sources is not None else read_bronze(lake.spark, lake.bronze, entity)
         # Survivor selection leaves one row per key, so the merge needs no duplicate-key check.
-        merge_into_table(lake.spark, clean_entity(src, entity), lake.silver(entity), spec.keys, spec.silver_ddl,
+        merge_into_table(lake.spark, clean_by_rules(src, spec), lake.silver(entity), spec.keys, spec.silver_ddl,
                          null_safe=null_safe, unique_source=True)
 
 
@@ -140,8 +148,8 @@ def rebuild_gold(lake: Lake, period: tuple[str, str] = DEFAULT_PERIOD) -> None:
 
 def table_counts(lake: Lake) -> DataFrame:
     """Row count of every bronze, silver and gold table (one small job)."""
-    tables = [("bronze", e, f"{lake.bronze}/{e}") for e in ENTITY_ORDER]
-    tables += [("silver", e, lake.silver(e)) for e in ENTITY_ORDER]
+    tables = [("bronze", e, f"{lake.bronze}/{e}") for e in lake.entities]
+    tables += [("silver", e, lake.silver(e)) for e in lake.entities]
     tables += [("gold", r, lake.gold(r)) for r in GOLD_TABLES]
     parts = []
     for layer, name, path in tables:
@@ -155,7 +163,7 @@ def table_counts(lake: Lake) -> DataFrame:
         union = union.unionByName(p)
     counted = union.groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("rows"))
     expected = lake.spark.createDataFrame(
-        [("bronze", e) for e in ENTITY_ORDER] + [("silver", e) for e in ENTITY_ORDER]
+        [("bronze", e) for e in lake.entities] + [("silver", e) for e in lake.entities]
         + [("gold", r) for r in GOLD_TABLES], "layer string, table_name string")
     return expected.join(counted, ["layer", "table_name"], "left").select(
         "layer", "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
@@ -208,6 +216,19 @@ def load_bronze_incremental_query(spark: SparkSession, data_dir: str) -> DataFra
     return spark.createDataFrame(rows, "landing_file string, entity string, records bigint")
 
 
+def retry_failed_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files without a successful load, and why; all of them are loaded, each attempt logged."""
+    history = read_table(spark, data_dir, "load_log")
+    missing = retry_failed_loads(landed_names(spark, data_dir), history)
+    lake = Lake(spark, new_run_dir(spark, "lake"), load_history=history)
+    land_all(lake, _raw_tables(spark, data_dir))
+    load_all(lake)
+    left = missing.join(lake.log.loaded_names(), "landing_file", "left_anti").count()
+    if left:
+        raise RuntimeError(f"{left} landing files still could not be loaded; see the load log")
+    return missing
+
+
 def bronze_schema_evolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze impression width after each impression file loads, in landing-date order."""
     lake = Lake(spark, new_run_dir(spark, "lake"))

@@ -145,11 +145,12 @@ def click_fraud_anomaly_scores(s: Silver, fast_seconds: float = 1.0) -> DataFram
     base = cells.groupBy("format").agg((F.sum("clicked") / F.sum("impressions")).alias("format_rate"))
     j = cells.join(base, "format")
     p = F.col("format_rate")
-    z = (F.col("clicked") - F.col("impressions") * p) / F.sqrt(F.col("impressions") * p * (1 - p))
+    # A format in which no or every impression was clicked has no spread to deviate from.
+    z = F.try_divide(F.col("clicked") - F.col("impressions") * p, F.sqrt(F.col("impressions") * p * (1 - p)))
     out = j.select(
         "ad_id", "country", "format", "impressions", "clicks",
         (F.col("clicked") / F.col("impressions")).alias("clicked_share"), F.col("format_rate").alias("expected_share"),
-        F.when(p > 0, z).otherwise(F.lit(0.0)).alias("z_score"),
+        F.coalesce(z, F.lit(0.0)).alias("z_score"),
         F.when(F.col("clicks") > 0, F.col("duplicates") / F.col("clicks")).otherwise(0.0).alias("duplicate_share"),
         F.when(F.col("clicked") > 0, F.col("fast") / F.col("clicked")).otherwise(0.0).alias("fast_share"))
     score = F.greatest(F.col("z_score"), F.lit(0.0)) + 10 * F.col("duplicate_share") + 10 * F.col("fast_share")

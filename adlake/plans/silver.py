@@ -1,7 +1,7 @@
 """Silver layer: raw or bronze rows of each entity cleaned by its spec.
 
-``clean_<entity>_query(spark, data_dir)`` cleans the raw table of a data
-folder; :class:`Silver` gives the six cleaned frames to the reports.
+``clean_<entity>_query(spark, data_dir)`` merges the cleaned rows of a data
+folder into a silver table; :class:`Silver` gives the six cleaned frames to the reports.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlake.operators.cleaning import clean_by_rules
 from adlake.presets import ENTITIES
-from adlake.session import ensure_utc
+from adlake.session import ensure_utc, new_run_dir
 from adlake.sources.raw import read_raw
+from adlake.sources.tables import merge_into_table
 
 
 def clean_entity(raw: DataFrame, entity: str, on_error: str = "raise") -> DataFrame:
@@ -61,34 +62,40 @@ class Silver:
         return self.clean("conversions")
 
 
+def _upserted(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The entity's cleaned rows merged by key into a silver table, read back from it."""
+    spec, path = ENTITIES[entity], f"{new_run_dir(spark, 'silver')}/{entity}"
+    return merge_into_table(spark, Silver(spark, data_dir).clean(entity), path, spec.keys, spec.silver_ddl, unique_source=True)
+
+
 def clean_advertisers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed current-state advertisers."""
-    return Silver(spark, data_dir).advertisers
+    return _upserted(spark, data_dir, "advertisers")
 
 
 def clean_campaigns_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed current-state campaigns."""
-    return Silver(spark, data_dir).campaigns
+    return _upserted(spark, data_dir, "campaigns")
 
 
 def clean_ads_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed current-state ads."""
-    return Silver(spark, data_dir).ads
+    return _upserted(spark, data_dir, "ads")
 
 
 def clean_impressions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed impressions: one per id, keyless rows dropped, country normalised, time parsed."""
-    return Silver(spark, data_dir).impressions
+    return _upserted(spark, data_dir, "impressions")
 
 
 def clean_clicks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed clicks: one per id (NULL id kept once), time parsed."""
-    return Silver(spark, data_dir).clicks
+    return _upserted(spark, data_dir, "clicks")
 
 
 def clean_conversions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed conversions: one per id (NULL id kept once), time parsed."""
-    return Silver(spark, data_dir).conversions
+    return _upserted(spark, data_dir, "conversions")
 
 
 # Expected-result SQL (DuckDB dialect) stating what each silver table holds. The

@@ -7,6 +7,7 @@ everywhere (collect, CSV/JSON writers, SQL literals).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,16 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to a shared file system. Only a local-mode
     session without the setting gets a fresh private temporary folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="adlake-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and context.getCheckpointDir() is None and not re.match(r"local(\[|$)", context.master):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    if context.getCheckpointDir() is None:  # the setting itself can't change in a running session
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="adlake-checkpoints-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -1,62 +1,70 @@
-"""JSON landing files: one dataset per ``<entity>_<YYYY-MM-DD>.json`` name.
-
-Landing names are partition values: ``<landing>/<entity>/landing_file=<name>/``
-holds the records of one landing file as JSON Lines. All names of an entity
-are written by one Spark job; dynamic partition overwrite replaces only the
-names being written, so writing a name again replaces that file and leaves
-the others alone. A rebalance on the name gives each name few output files
-while AQE splits a name that holds a large share of the rows.
+"""JSON landing files: one file ``<entity>_<YYYY-MM-DD>.json`` per name in the landing folder.
+
+Spark writes all names of an entity in one job, one part per name, to a folder of its own beside
+them; each part then takes its name in one step, replacing an older file. Readers never see half
+a file, and a file that an outside feed drops into the folder is like any other.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.columns import entity_of_landing, landing_date
+from adlake.sources.files import is_missing_path, list_names, partition_value, replace_file
 
 LANDING_COL = "landing_file"
 
 
-def landing_path(landing_dir: str, entity: str) -> str:
-    return f"{landing_dir.rstrip('/')}/{entity}"
+def landing_pattern(landing_dir: str, entity: str) -> str:
+    """Path pattern of an entity's landing files."""
+    return f"{landing_dir.rstrip('/')}/{entity}_*.json"
+
+
+def landing_names(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame:
+    """Names of an entity's landing files; no contents are read."""
+    try:
+        files = spark.read.format("binaryFile").load(landing_pattern(landing_dir, entity))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], f"{LANDING_COL} string")
+    return files.select(F.col("_metadata.file_name").alias(LANDING_COL))
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (
-        df.hint("rebalance", LANDING_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy(LANDING_COL)
-        .json(path)
-    )
+def _write(df: DataFrame, landing_dir: str) -> list[str]:
+    """Write one file per landing name and return the names."""
+    spark, part_dir = df.sparkSession, f"{landing_dir.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(parts, LANDING_COL).write.option("ignoreNullFields", "false").partitionBy(LANDING_COL).json(part_dir)
+    names = []
+    for folder in list_names(spark, part_dir):
+        (part,) = list_names(spark, f"{part_dir}/{folder}")
+        names.append(partition_value(folder))
+        replace_file(spark, f"{part_dir}/{folder}/{part}", f"{landing_dir.rstrip('/')}/{names[-1]}")
+    return names
 
 
 def land_json(df: DataFrame, landing_dir: str, entity: str, field_since: Mapping[str, str] | None = None) -> DataFrame:
     """Write every landing name of ``df`` as a JSON file; returns (landing_file, entity, records).
 
-    NULL values are written as ``null``. ``field_since`` maps a field to the
-    first landing date that carries it; files dated earlier omit the field.
+    NULL values are written as ``null``. ``field_since`` maps a field to the first landing date
+    that carries it; files dated earlier, or without a readable date, omit the field. The records
+    are counted in the files written.
     """
-    path = landing_path(landing_dir, entity)
     data = df.where(F.col(LANDING_COL).isNotNull())
-    field_since = dict(field_since or {})
-    if not field_since:
-        _write(data, path)
-    else:
-        # Group names by the set of fields they carry; one write per group.
-        cutoffs = sorted(set(field_since.values()))
-        bounds = [None, *cutoffs, None]
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            part = data
-            if lo is not None:
-                part = part.where(landing_date(LANDING_COL) >= F.lit(lo).cast("date"))
-            if hi is not None:
-                part = part.where(landing_date(LANDING_COL) < F.lit(hi).cast("date"))
-            absent = [f for f, since in field_since.items() if lo is None or since > lo]
-            _write(part.drop(*absent), path)
-    return data.groupBy(LANDING_COL).agg(F.count(F.lit(1)).alias("records")).select(
-        LANDING_COL, entity_of_landing(LANDING_COL).alias("entity"), "records")
+    day, names = F.coalesce(landing_date(LANDING_COL), F.lit("0001-01-01").cast("date")), []
+    cutoffs = sorted(set((field_since or {}).values()))
+    for since, until in zip([None, *cutoffs], [*cutoffs, None], strict=True):  # files with one set of fields
+        part = data if since is None else data.where(day >= F.lit(since).cast("date"))
+        part = part if until is None else part.where(day < F.lit(until).cast("date"))
+        names += _write(part.drop(*(f for f, first in (field_since or {}).items() if since is None or first > since)), landing_dir)
+    if not names:
+        return df.sparkSession.createDataFrame([], f"{LANDING_COL} string, entity string, records bigint")
+    lines = df.sparkSession.read.text([f"{landing_dir.rstrip('/')}/{name}" for name in names])
+    counted = lines.groupBy(F.col("_metadata.file_name").alias(LANDING_COL)).agg(F.count(F.lit(1)).alias("records"))
+    return counted.select(LANDING_COL, entity_of_landing(LANDING_COL).alias("entity"), "records")

@@ -1,10 +1,11 @@
 """Path-based Parquet tables: create, overwrite, append and merge by key.
 
 Without a transactional table format, a merge rewrites the table. Every
-rewrite is staged: the new contents are written to a staging folder first
-(which also cuts the lineage to the inputs), then copied over the target,
-so a failed copy can be finished from the staging folder and a failed
-computation never touches the target.
+rewrite is staged: the new contents are written to ``<path>.staging`` first
+(which also cuts the lineage to the inputs), then copied over the target, and
+the staging folder is emptied. A failed computation never touches the target;
+a copy that was cut short is finished from the staging folder by the next
+write to the table, or by ``finish_write``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlake.operators.merge import check_unique_keys, merge_by_key
+from adlake.sources.files import exists, is_missing_path
 
 
 class SchemaMismatchError(ValueError):
@@ -28,7 +30,9 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
     """Schema of the table at ``path``, or None when there is none yet."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
@@ -48,7 +52,28 @@ def create_table(spark: SparkSession, path: str, schema: StructType | str) -> bo
 
 
 def _staging_path(path: str) -> str:
-    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    return f"{path.rstrip('/')}.staging"
+
+
+def _copy_staged(spark: SparkSession, path: str) -> None:
+    staged = spark.read.parquet(_staging_path(path))
+    staged.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], "nothing_staged boolean").write.mode("overwrite").parquet(_staging_path(path))
+
+
+def finish_write(spark: SparkSession, path: str) -> bool:
+    """Finish a write to the table at ``path`` that stopped during the copy; True if there was one."""
+    staging = _staging_path(path)
+    if not exists(spark, f"{staging}/_SUCCESS") or spark.read.parquet(staging).columns == ["nothing_staged"]:
+        return False
+    _copy_staged(spark, path)
+    return True
+
+
+def _replace(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(_staging_path(path))
+    _copy_staged(spark, path)
+    return spark.read.parquet(path)
 
 
 def _same_columns(a: StructType, b: StructType) -> bool:
@@ -63,6 +88,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, schema: Struc
     The frame's columns must match the table's (or ``schema`` for a new
     table) by name, order and type; otherwise nothing is written.
     """
+    finish_write(spark, path)
     existing = table_schema(spark, path)
     expected = existing
     if expected is None and schema is not None:
@@ -71,17 +97,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, schema: Struc
         raise SchemaMismatchError(
             f"columns {df.schema.simpleString()} do not match {expected.simpleString()} of {path}"
         )
-    staging = _staging_path(path)
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return _replace(spark, df, path)
 
 
 def merge_into_table(
@@ -101,6 +117,7 @@ def merge_into_table(
     ``unique_source`` (e.g. survivor selection output, one row per key).
     Creates the table if absent.
     """
+    finish_write(spark, path)
     create_table(spark, path, schema)
     target_schema = table_schema(spark, path)
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target_schema.fields])
@@ -111,11 +128,7 @@ def merge_into_table(
         # Nothing to keep: the merge result is the source itself, and a failed write loses nothing.
         source.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    merged = merge_by_key(target, source, keys, null_safe=null_safe)
-    staging = _staging_path(path)
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _replace(spark, merge_by_key(target, source, keys, null_safe=null_safe), path)
 
 
 def sql_over(df: DataFrame, query: str) -> DataFrame:

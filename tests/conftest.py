@@ -7,7 +7,6 @@ from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -24,8 +23,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="adlake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adlake-test-checkpoints-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -19,3 +19,9 @@ def test_matches_expected_sql(spark, small_dir, name):
     query = getattr(etl, f"{name}_query")
     sql = getattr(etl, f"{name.upper()}_SQL")
     assert_same_rows(query(spark, small_dir), duckdb_over(small_dir), sql)
+
+
+def test_files_without_a_successful_load_are_listed_and_loaded(spark, odd_dir):
+    from adlake.plans.quality import RETRY_FAILED_LOADS_SQL
+
+    assert_same_rows(etl.retry_failed_loads_query(spark, odd_dir), duckdb_over(odd_dir), RETRY_FAILED_LOADS_SQL)

@@ -14,9 +14,9 @@ from adlake.sources.tables import SchemaMismatchError, create_table, merge_into_
 
 
 def _land(root: str, entity: str, name: str, text: str) -> None:
-    folder = os.path.join(root, "landing", entity, f"landing_file={name}")
+    folder = os.path.join(root, "landing")
     os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part-00000.json"), "w") as fh:
+    with open(os.path.join(folder, name), "w") as fh:
         fh.write(text)
 
 
@@ -176,3 +176,70 @@ def test_lake_tables_are_named_for_sql(spark, tmp_path):
     assert "t_silver_impressions" in names and "t_gold_ad_format_performance" in names
     assert not any(n.startswith("t_bronze_") for n in names)
     assert spark.sql("SELECT count(*) AS n FROM t_silver_impressions").first().n == 0
+
+
+def test_a_write_cut_short_is_finished_from_staging(spark, tmp_path, monkeypatch):
+    from adlake.sources import tables
+
+    path, ddl = str(tmp_path / "t"), "id bigint, v string"
+    overwrite_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], ddl), path, ddl)
+
+    def stop(*_):
+        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)  # the copy had only begun
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_copy_staged", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_into_table(spark, spark.createDataFrame([(2, "x"), (3, "c")], ddl), path, ["id"], ddl)
+    merge_into_table(spark, spark.createDataFrame([(4, "d")], ddl), path, ["id"], ddl)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "x"), (3, "c"), (4, "d")]
+    assert spark.read.parquet(f"{path}.staging").count() == 0
+
+
+def test_a_load_cut_short_before_the_log_loads_again_without_copies(spark, tmp_path):
+    root = str(tmp_path)
+    _land(root, "clicks", "clicks_2025-01-01.json", _lines([{"id": 1}, {"id": 2}]))
+    for log in ("lost_log", "load_log"):  # the first run's log never got written
+        load_new_files(spark, f"{root}/landing", f"{root}/bronze", "clicks", LoadLog(spark, f"{root}/{log}"))
+    assert read_bronze(spark, f"{root}/bronze", "clicks").count() == 2
+
+
+def test_the_stream_rejects_a_truncated_file_whole(spark, tmp_path):
+    from adlake.streaming.jobs import stream_load_landing_files
+
+    root = str(tmp_path)
+    # Made-up files: two good ones and one whose last record is cut off.
+    _land(root, "clicks", "clicks_2025-01-01.json", _lines([{"id": 1}]))
+    _land(root, "clicks", "clicks_2025-01-02.json", _lines([{"id": 2}]) + '{"id": 3, "cost')
+    _land(root, "clicks", "clicks_2025-01-03.json", _lines([{"id": 4}, {"id": 5}]))
+    loaded = stream_load_landing_files(spark, f"{root}/landing", f"{root}/bronze", "clicks", root, files_per_trigger=1)
+    assert sorted((r.landing_file, r.records) for r in loaded.collect()) == [("clicks_2025-01-01.json", 1), ("clicks_2025-01-03.json", 2)]
+    failed = LoadLog(spark, f"{root}/load_log_clicks").attempts().where("status = 'failed'").collect()
+    assert [r.landing_file for r in failed] == ["clicks_2025-01-02.json"]
+
+
+def test_landing_writes_one_plain_file_per_name_and_replaces_it(spark, tmp_path):
+    from adlake.sources.landing import land_json
+
+    ddl = "id bigint, device string, landing_file string"
+    rows = [(1, None, "clicks_2025-01-01.json"), (2, "tv", "clicks_2025-02-01.json"), (3, "tv", "clicks_undated.json")]
+    for _ in range(2):
+        written = land_json(spark.createDataFrame(rows, ddl), str(tmp_path), "clicks", {"device": "2025-02-01"})
+        assert {r.landing_file: r.records for r in written.collect()} == {r[2]: 1 for r in rows}
+    assert json.loads((tmp_path / "clicks_2025-01-01.json").read_text()) == {"id": 1}
+    assert json.loads((tmp_path / "clicks_2025-02-01.json").read_text()) == {"id": 2, "device": "tv"}
+
+
+def test_an_entity_of_ones_own_reaches_silver(spark, tmp_path):
+    from adlake.operators.cleaning import EntitySpec
+    from adlake.plans.etl import Lake, load_all, refresh_silver
+
+    columns = (("id", "bigint"), ("name", "string"))
+    own = EntitySpec(name="partners", raw_columns=columns, silver_columns=columns, drop_nulls=("id",), trim=("name",))
+    lake = Lake(spark, str(tmp_path), entities={"partners": own})
+    lake.create_tables()
+    _land(str(tmp_path), "partners", "partners_2025-01-01.json", _lines([{"id": 1, "name": " a "}, {"id": None, "name": "b"}]))
+    load_all(lake)
+    refresh_silver(lake)
+    assert [tuple(r) for r in lake.read_silver("partners").collect()] == [(1, "a")]
