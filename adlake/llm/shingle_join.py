@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles by grouped prefixes.
 
 Two documents link when their sets of shingles are similar enough. All shingles have one order,
-rare ones first. Sets that link share one of their first few shingles, their prefixes, so:
+rare ones first. Sets that link share several of their first shingles, their prefixes, so:
 
 1. documents with identical prefixes and set sizes collapse into one group, and only groups
-   meet, at the prefix shingles that they share;
+   meet, at the prefix shingles that they share. A group that shares too few of them with
+   any other has no link and drops out;
 2. pairs of groups expand into their members (equal sets count once), which are checked on
    their whole sets.
 
@@ -28,7 +29,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlake.llm.fingerprints import mixed
@@ -86,6 +87,19 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return total[np.concatenate([[True], total[1:] != total[:-1]])] if n else total
 
 
+def prefix_lengths(n: int, percent: int) -> tuple[int, int]:
+    """How many first shingles of a set of ``n`` to look at, and how many of them every linked set shares.
+
+    A linked set lacks at most ``misses`` of the n, so of ``misses + more`` first ones it shares
+    ``more``; the least linked set, of percent x n, has a shorter prefix and sets the number.
+    """
+    if not n:
+        return 0, 0
+    least = (percent * n + 99) // 100
+    misses, misses_of_least = n - least, least - (percent * least + 99) // 100
+    return misses + misses // 2 + 1, misses_of_least // 2 + 1
+
+
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The shingles that repeat most within batches of documents, at most ``FREQUENT_SHINGLES``."""
 
@@ -116,36 +130,40 @@ def set_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
         for batch in batches:
-            sizes, keys, groups, prefixes = [], [], [], []
+            sizes, keys, groups, prefixes, needed = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 own = shingles(text, size)
                 late = np.zeros(len(own), bool)
                 if len(common) and len(own):
                     late = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
-                length = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
+                length, least = prefix_lengths(len(own), percent)
+                needed.append(least)
                 prefix = np.concatenate([own[~late], own[late]])[:length].view(np.int64)
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 groups.append(int.from_bytes(hashlib.blake2b(prefix.tobytes() + str(len(own)).encode(), digest_size=8).digest(), "big", signed=True))
                 prefixes.append(prefix)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.int64())],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "needed"],
             )
 
     slim = docs.select(F.col("doc_id").cast("long"), "text")
-    return stored(slim.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>"), "shingle-sets")
+    return stored(slim.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, needed long"), "shingle-sets")
 
 
 def meeting_points(rows: DataFrame) -> DataFrame:
     """(token, doc, n): the documents, one per distinct set, that meet at a shared prefix shingle
     or in one group."""
     full = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    members = stored(full.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n")), "set-members")
+    first = (F.min(c).alias(n) for c, n in (("doc_id", "doc"), ("n_shingles", "n"), ("needed", "needed")))
+    members = stored(full.groupBy("group_key", "set_key").agg(*first), "set-members")
     tokens = full.select(F.explode("prefix").alias("token"), "group_key").repartition("token").distinct()
     several = tokens.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
-    together = members.groupBy("group_key").count().filter("count > 1").select(F.col("group_key").alias("token"), "group_key")
-    return stored(tokens.join(several, "token").union(together).join(members, "group_key").select("token", "doc", "n").distinct(), "shingle-meetings")
+    shared = tokens.join(several, "token").withColumn("shared", F.count("*").over(Window.partitionBy("group_key")))
+    met = shared.join(members, "group_key").filter("shared >= needed").select("token", "doc", "n")
+    together = members.withColumn("sets", F.count("*").over(Window.partitionBy("group_key"))).filter("sets > 1")
+    return stored(met.union(together.select("group_key", "doc", "n")), "shingle-meetings")
 
 
 def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
