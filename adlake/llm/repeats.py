@@ -11,7 +11,8 @@ A sparse suffix array finds them, with comparisons by hash:
    Neighbours' common extensions, together with the hashes of what stands before the anchors, say
    which strings of ``length`` bytes repeat. Every match is verified on the bytes themselves.
 4. A core with more different surroundings than one task should sort has its strings counted by
-   hash instead, which spreads over all tasks.
+   hash instead, which spreads over all tasks: first what each run of neighbouring strings has in
+   common, then, where that repeats, the strings themselves.
 
 Texts are UTF-8 bytes; matches never cross documents but may lie in one. Null counts as empty, and
 texts shorter than ``length`` hold no repeats. Repeated rows are documents of their own, so they
@@ -38,7 +39,7 @@ LENGTH = 400  # bytes; the anchor's core is half as long
 BLOCK = 1 << 19
 PLACE_BITS = np.uint64((1 << 20) - 1)
 SORTED_AT_ONCE = 4_096
-LARGEST_GROUP = 8_192  # different surroundings of one core
+LARGEST_GROUP = 16_384  # different surroundings of one core; at 5 KB each, 80 MB
 
 ANCHORS = ["core", "around", "row", "place", "before", "after"]
 
@@ -101,8 +102,10 @@ class Suffixes:
         padded = b"".join(bytes(self.reach - b) + t + bytes(length + b - len(t)) for t, b in zip(texts, before.tolist(), strict=True))
         self.bytes = np.frombuffer(padded, np.uint8).reshape(len(texts), width)
         up, self.down = powers(max(12, width.bit_length()))
-        sums = np.cumsum((self.bytes + np.uint64(1)) * up[:width], axis=1, dtype=np.uint64)
-        self.sums = np.concatenate([np.zeros((len(texts), 1), np.uint64), sums], axis=1)
+        self.sums = np.zeros((len(texts), width + 1), np.uint64)
+        for start in range(0, len(texts), 1024):
+            part = slice(start, start + 1024)
+            np.cumsum((self.bytes[part] + np.uint64(1)) * up[:width], axis=1, out=self.sums[part, 1:])
 
     def hashed(self, i: np.ndarray | slice, start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
         return (self.sums[i, end] - self.sums[i, start]) * self.down[start]
@@ -167,46 +170,70 @@ class Suffixes:
         return reach_before, reach_after
 
 
-SPAN = "row long, start long, end long, string long"
+SPAN = "row long, start long, end long"
+RUNS = 8  # into which the strings around an anchor are cut
 
 
 def compared(surroundings: DataFrame, length: int) -> DataFrame:
     """Spans of repeated strings in (core, row, place, before, around_text) rows, sorted by core in
-    each partition; for very large groups, a row per string with its hash instead."""
+    each partition."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
-        def settle(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        def settle(rows: list[dict]) -> pa.RecordBatch:
             row, place, before = (np.array([r[c] for r in rows], np.int64) for c in ("row", "place", "before"))
-            group = Suffixes([r["around_text"] for r in rows], before, length)
-            if rows[0]["large"]:
-                for p in range(group.reach + 1):
-                    fits = np.flatnonzero((group.before >= p) & (group.after >= length - p))
-                    string = mixed(group.hashed(fits, group.reach - p, group.reach - p + length)).view(np.int64)
-                    yield arrays(row[fits], place[fits] - p, place[fits] - p + length, string)
-                return
-            left, right = group.covered()
+            left, right = Suffixes([r["around_text"] for r in rows], before, length).covered()
             good = left >= 0
-            yield arrays(row[good], (place - left)[good], (place + right)[good], None)
-
-        def arrays(row: np.ndarray, start: np.ndarray, end: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
-            last = pa.nulls(len(row), pa.int64()) if string is None else pa.array(string)
-            return pa.RecordBatch.from_arrays([pa.array(row), pa.array(start), pa.array(end), last], ["row", "start", "end", "string"])
+            return pa.RecordBatch.from_arrays([pa.array(x[good]) for x in (row, place - left, place + right)], ["row", "start", "end"])
 
         for batch in batches:
             for r in batch.to_pylist():
-                new = bool(held) and r["core"] != held[-1]["core"]
-                if new and (len(held) >= SORTED_AT_ONCE or r["large"] or held[0]["large"]) or r["large"] and len(held) >= SORTED_AT_ONCE:
-                    yield from settle(held)
+                if len(held) >= SORTED_AT_ONCE and r["core"] != held[-1]["core"]:
+                    yield settle(held)
                     held = []
                 held.append(r)
         if held:
-            yield from settle(held)
+            yield settle(held)
 
     return surroundings.mapInArrow(spans, SPAN)
 
 
+def string_hashes(surroundings: DataFrame, length: int) -> DataFrame:
+    """(row, place, back, string): the hash of what each run of strings has in common, ``back`` being
+    how far before the anchor the run begins; with a column ``back``, of each string in that run."""
+    reach, runs_known = length - length // 2, "back" in surroundings.columns
+    width = -(-(reach + 1) // RUNS)
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(i, 1024) for b in batches for i in range(0, len(b), 1024)):
+            row, place, before = (part[c].to_numpy() for c in ("row", "place", "before"))
+            group = Suffixes(part["around_text"].to_pylist(), before, length)
+            for step in range(width if runs_known else RUNS):
+                low = part["back"].to_numpy() + step if runs_known else np.full(len(row), step * width)
+                high = low if runs_known else np.minimum(low + width - 1, reach)
+                fits = np.flatnonzero((low <= reach) & (before >= low) & (group.after >= length - high))
+                low, high = low[fits], high[fits]
+                string = group.hashed(fits, reach - low, reach + length - high)
+                string = mixed(string if runs_known else string ^ mixed(low.astype(np.uint64) + np.uint64(1)))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[fits], place[fits], low, string.view(np.int64))], ["row", "place", "back", "string"])
+
+    return surroundings.mapInArrow(hashes, "row long, place long, back long, string long")
+
+
+def counted(surroundings: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated strings like ``compared``, found by counting hashes."""
+    start = (F.col("place") - F.col("back")).alias("start")
+
+    def repeated(strings: DataFrame) -> DataFrame:
+        several = strings.select("string", "row", start).distinct().groupBy("string").count().filter("count > 1")
+        return strings.join(several.select("string"), "string")
+
+    runs = repeated(stored(string_hashes(surroundings, length), "string-runs")).select("row", "place", "back")
+    strings = stored(string_hashes(surroundings.join(runs, ["row", "place"]), length), "strings")
+    return repeated(strings).select("row", start, (start + length).alias("end"))
+
+
 def around_anchors(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes around each wanted anchor (row, core, place, before, after, large)."""
     places = wanted.groupBy("row").agg(F.collect_list(F.struct("core", "place", "before", "after", "large")).alias("places"))
@@ -227,10 +254,11 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     varied = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 AND least = 1")
     wanted = kinds.join(varied, "core").select("core", "one.*", (F.col("kinds") > LARGEST_GROUP).alias("large"))
     surroundings = around_anchors(rows, stored(wanted, "anchors-to-sort"))
-    found = stored(compared(surroundings.repartition("core").sortWithinPartitions("core"), length), "sorted-spans")
-    strings = found.filter("string IS NOT NULL")
-    twice = strings.select("string", "row", "start").distinct().groupBy("string").count().filter("count > 1").select("string")
-    return stored(whole.union(found.filter("string IS NULL").drop("string")).union(strings.join(twice, "string").select("row", "start", "end")), "repeated-spans")
+    small = surroundings.filter("NOT large").repartition("core").sortWithinPartitions("core")
+    found = whole.union(compared(small, length))
+    if not varied.filter(F.col("kinds") > LARGEST_GROUP).isEmpty():
+        found = found.union(counted(surroundings.filter("large"), length))
+    return stored(found, "repeated-spans")
 
 
 def merged(spans: Iterable[dict] | None) -> list[tuple[int, int]]:
