@@ -15,6 +15,7 @@ from adlake.operators.quantiles import nearest_rank_percentiles
 from adlake.plans.facts import ad_dimension, impression_facts, money
 from adlake.plans.reports import DEFAULT_PERIOD, in_period
 from adlake.plans.silver import SILVER_CTES_SQL, Silver, survivors_sql
+from adlake.session import checkpoint_root
 
 
 def _dbl(c) -> F.Column:
@@ -312,6 +313,8 @@ def impression_to_click_latency(s: Silver) -> DataFrame:
         F.col("id").alias("impression_id"), "ad_id", F.col("timestamp").alias("imp_ts"))
     j = c.join(i, "impression_id").join(ad_dimension(s.ads), "ad_id").select(
         "format", ((F.unix_micros("click_ts") - F.unix_micros("imp_ts")) / F.lit(1e6)).alias("delay"))
+    checkpoint_root(j.sparkSession)
+    j = j.checkpoint()  # the join runs once for the counts and the percentiles
     stats = j.groupBy("format").agg(F.count(F.lit(1)).alias("clicks"), F.avg("delay").alias("mean_seconds"))
     pct = nearest_rank_percentiles(j, ["format"], "delay", [50, 90]).select(
         "format", F.col("p50").alias("p50_seconds"), F.col("p90").alias("p90_seconds"))
@@ -327,6 +330,8 @@ def click_to_conversion_latency(s: Silver) -> DataFrame:
     i = s.impressions.select(F.col("id").alias("impression_id"), "ad_id")
     j = v.join(c, "click_id").join(i, "impression_id").join(ad_dimension(s.ads, s.campaigns), "ad_id").select(
         "objective", ((F.unix_micros("conv_ts") - F.unix_micros("click_ts")) / F.lit(6e7)).alias("delay"))
+    checkpoint_root(j.sparkSession)
+    j = j.checkpoint()  # the join runs once for the counts and the percentiles
     stats = j.groupBy("objective").agg(F.count(F.lit(1)).alias("conversions"))
     pct = nearest_rank_percentiles(j, ["objective"], "delay", [50, 90]).select(
         "objective", F.col("p50").alias("p50_minutes"), F.col("p90").alias("p90_minutes"))
