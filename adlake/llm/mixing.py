@@ -31,7 +31,7 @@ BUCKETS = 1024
 TRAIN_DOCUMENTS = 4_000
 BLOCK = 1 << 22
 MOST_STEPS = 300
-CLOSE = 1e-3  # of all tokens: how near the totals come to their targets
+CLOSE = 1e-3  # of a domain's own target: how near its total comes to it
 TEMPER = 0.7
 
 
@@ -136,16 +136,20 @@ def fit_rates(members: DataFrame, n: int, targets: Callable[[np.ndarray], np.nda
     if not now.sum():
         return []
     wanted = targets(now)
-    pace = 1 / np.linalg.eigvalsh(between)[-1]  # the largest that is sure to converge
+    measure = np.where(wanted > 0, wanted, wanted.sum())
+    # Gaps are weighed by the inverse of ``between``, so small domains move as fast as large ones
+    # and a full step is sure to converge. Scaling first keeps small domains out of the rounding.
+    size = np.sqrt(np.where(now > 0, now, 1.0))
+    pace = np.linalg.pinv(between / np.outer(size, size), rcond=1e-9, hermitian=True) / np.outer(size, size)
     steps: list[np.ndarray] = []
     while True:
         reached, _ = totals(members, n, steps, least)
         gap = reached - wanted
-        if np.abs(gap).max() <= CLOSE * wanted.sum() or (len(steps) > 1 and np.abs(reached - last).max() <= 1e-6 * wanted.sum()):
+        if (np.abs(gap) <= CLOSE * measure).all() or (len(steps) > 1 and (np.abs(reached - last) <= 1e-6 * measure).all()):
             return steps
         if len(steps) == MOST_STEPS:
             raise RuntimeError(f"rates did not settle in {MOST_STEPS} steps; totals are off by {gap.tolist()}")
-        steps.append(pace * gap)
+        steps.append(pace @ gap)
         last = reached
 
 

@@ -96,6 +96,17 @@ def test_rates_meet_their_targets(spark):
     assert {r.mix_rate for r in mixing.mix(df.filter("lang = 'x'"), "lang").collect()} == {1.0}
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_small_domains_meet_their_own_targets(spark, least):
+    sizes = [70_000, 29_890, 100, 10]  # tokens: 0.1% and 0.01% in the last two
+    rows = [([n / 10, *(0.997 if k == d else 0.001 * (d < 2 and k < 2) for k in range(4))],) for d, n in enumerate(sizes) for _ in range(10)]
+    members = spark.createDataFrame(rows, "member array<double>")
+    targets = mixing.tempered_upwards if least else mixing.tempered
+    steps = mixing.fit_rates(members, 4, targets, least)
+    now, reached = mixing.totals(members, 4, [], 1.0)[0], mixing.totals(members, 4, steps, least)[0]
+    assert np.allclose(reached, targets(now), rtol=0.01)
+
+
 def test_packing_places_every_byte_without_conflicts(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice([0, 5, 40, 99, 100, 101, 350]), f"s{rng.randint(0, 3) * rng.randint(0, 9)}", rng.randint(0, 60)) for i in range(400)]
