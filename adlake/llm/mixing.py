@@ -64,30 +64,57 @@ class DomainModel:
         return raised / raised.sum(1, keepdims=True)
 
 
-def fit_domains(features: np.ndarray, labels: list[str], steps: int = 300) -> DomainModel:
-    """Train by full-batch gradient descent with momentum."""
-    domains = sorted(set(labels))
+def fit_domains(features: np.ndarray, labels: list[str], counts: dict[str, int], steps: int = 300) -> DomainModel:
+    """Train by full-batch gradient descent with momentum.
+
+    All domains weigh the same in training, however few examples they have. The bias is then set so
+    that the examples, each standing for its share of the ``counts`` documents, give every domain
+    its count; a small domain would otherwise be swamped by traces of the large ones.
+    """
+    domains = sorted(counts)
     wanted = np.array([[d == x for d in domains] for x in labels], float)
+    held, total = wanted.sum(0), np.array([counts[d] for d in domains], float)
+    weight = wanted @ (1 / (held * len(domains)))
     model = DomainModel(domains, np.zeros((features.shape[1], len(domains))), np.zeros(len(domains)))
     pace, pace_bias = np.zeros_like(model.weights), np.zeros_like(model.bias)
     for _ in range(steps):
-        error = (model.posteriors(features) - wanted) / len(labels)
+        error = (model.posteriors(features) - wanted) * weight[:, None]
         pace = 0.9 * pace - 2.0 * (features.T @ error + 1e-5 * model.weights)
         pace_bias = 0.9 * pace_bias - 2.0 * error.sum(0)
         model.weights, model.bias = model.weights + pace, model.bias + pace_bias
+    stands_for = wanted @ (total / held)
+    for _ in range(steps):
+        model.bias = model.bias + np.log(total / (stands_for @ model.posteriors(features)))
     return model
 
 
+def examples_each(counts: list[int], limit: int) -> int:
+    """The most examples a domain may have so that all together keep to ``limit``; at least one."""
+    left = limit
+    for i, n in enumerate(sorted(counts)):
+        share = left // (len(counts) - i)
+        if n > share:
+            return max(1, share)
+        left -= n
+    return max(counts)
+
+
 def train_domains(docs: DataFrame, domain: str, limit: int = TRAIN_DOCUMENTS) -> DomainModel | None:
-    """A model of column ``domain`` from at most ``limit`` of the documents that have it."""
-    known = docs.filter(F.col("doc_id").isNotNull() & F.col(domain).isNotNull()).select("doc_id", F.col(domain).alias("domain"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(limit)
-    features = F.pandas_udf(lambda texts: pd.Series([text_features(t).tobytes() for t in texts]), "binary")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", features("text").alias("x")).collect()
-    rows.sort()
-    if len({r.domain for r in rows}) < 2:
+    """A model of all values of column ``domain``, from about ``limit`` documents at most.
+
+    Every domain has examples: all documents of a domain are dealt by hash to as many places as it
+    may have examples, and each place keeps one.
+    """
+    known = docs.filter(F.col(domain).isNotNull()).select(F.col(domain).alias("domain"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    if len(counts) < 2:
         return None
-    return fit_domains(np.array([np.frombuffer(r.x)[1:] for r in rows]), [r.domain for r in rows])
+    place = F.pmod("row", F.lit(examples_each(list(counts.values()), limit)))
+    chosen = known.groupBy("domain", place.alias("place")).agg(F.min("row").alias("row")).select("domain", "row")
+    features = F.pandas_udf(lambda texts: pd.Series([text_features(t).tobytes() for t in texts]), "binary")
+    texts = known.join(F.broadcast(chosen), ["domain", "row"]).dropDuplicates(["domain", "row"])
+    rows = sorted(texts.select("domain", "row", features("text").alias("x")).collect())
+    return fit_domains(np.array([np.frombuffer(r.x)[1:] for r in rows]), [r.domain for r in rows], counts)
 
 
 def membership(text: Column, model: DomainModel) -> Column:

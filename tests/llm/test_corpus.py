@@ -107,6 +107,17 @@ def test_small_domains_meet_their_own_targets(spark, least):
     assert np.allclose(reached, targets(now), rtol=0.01)
 
 
+def test_a_rare_domain_has_examples_and_a_target(spark):
+    rng = random.Random(10)
+    letters = {"x": "aa ab ba", "y": "qq qz zq", "rare": "mm mn nm"}
+    rows = [(i, lang, " ".join(rng.choices(letters[lang].split(), k=40))) for i, lang in enumerate(["x", "y"] * 300 + ["rare"])]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = mixing.train_domains(df, "lang", limit=30)
+    assert model.domains == ["rare", "x", "y"]
+    features = np.array([mixing.text_features(text)[1:] for _, _, text in rows])
+    assert np.allclose(model.posteriors(features).sum(0), [1, 300, 300], rtol=0.2)
+
+
 def test_packing_places_every_byte_without_conflicts(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice([0, 5, 40, 99, 100, 101, 350]), f"s{rng.randint(0, 3) * rng.randint(0, 9)}", rng.randint(0, 60)) for i in range(400)]
