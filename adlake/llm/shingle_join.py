@@ -242,6 +242,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def near_duplicate_rows(docs: DataFrame, size: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a ``row_key`` of each row, and (row_key, n_shingles, component_id).
+
+    For documents whose ids may be null or stand for several texts. The numbered rows are stored,
+    so keys stay the same when a task runs again.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"), size, percent)
+    return rows, stored(groups.withColumnRenamed("doc_id", "row_key"), "row-groups")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, 85 per cent alike."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), 4, 85)

@@ -21,7 +21,7 @@ from adlake.llm.mixing import mix, tempered_upwards
 from adlake.llm.packing import pack_texts
 from adlake.llm.quality import GOOD, score_quality, train
 from adlake.llm.repeats import remove_repeats
-from adlake.llm.shingle_join import near_duplicate_groups
+from adlake.llm.shingle_join import near_duplicate_rows
 from adlake.llm.tables import stored
 from adlake.sources.raw import read_table
 
@@ -35,9 +35,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less all but the first of each near-duplicate group; repeated rows count once."""
-    copies = near_duplicate_groups(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Documents less all but the first of each near-duplicate group; repeated rows count once.
+
+    Ids needn't be there or be unique: documents with other texts stay, also under the same id.
+    """
+    rows, groups = near_duplicate_rows(docs)
+    order = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    copies = groups.join(first, "row_key", "left_anti").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
