@@ -140,6 +140,14 @@ def test_packing_places_every_byte_without_conflicts(spark):
             assert len(values) == len(set(values))
 
 
+def test_near_copies_get_sequences_of_their_own(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, "a", text), (2, "b", text + " more"), (None, "c", "less " + text), (3, "d", "other words"), (4, "e", " "), (5, "f", " ")]
+    placed = packing.pack_texts(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    bins = {p.doc_id: p.bin_id for p in placed}
+    assert len(placed) == len(rows) and len({bins[1], bins[2], bins[None]}) == 3 and bins[4] != bins[5]
+
+
 def test_the_tightest_bin_is_taken():
     bins = packing.Bins(10, {})
     first = [bins.place(n, (0, 0)) for n in (6, 7, 8)]
