@@ -40,6 +40,11 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(context.makeQualified(_path(spark, source)), context.makeQualified(_path(spark, target)), options)
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Give a file a modification time, in milliseconds since 1970."""
+    _file_system(spark, path).setTimes(_path(spark, path), millis, -1)
+
+
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed only because nothing is there yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
