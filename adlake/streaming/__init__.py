@@ -1 +1 @@
-"""Structured Streaming jobs: event streams replayed in landing order, file-stream ingestion."""
+"""Structured Streaming jobs over landed files, taken in landing order."""
