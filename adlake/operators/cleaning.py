@@ -22,6 +22,7 @@ survivor shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -107,10 +108,8 @@ def conform_raw(df: DataFrame, spec: EntitySpec, on_error: str = "raise") -> Dat
     return df.select(*cols)
 
 
-def apply_rules(df: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Steps 3-9 of the module doc on already-deduplicated rows."""
-    if spec.drop_nulls:
-        df = df.na.drop("any", subset=list(spec.drop_nulls))
+def _silver_values(spec: EntitySpec) -> list[Column]:
+    """Steps 4-9 of the module doc, one expression a silver column."""
     out = []
     for name, type_name in spec.silver_columns:
         c = F.col(name)
@@ -127,7 +126,14 @@ def apply_rules(df: DataFrame, spec: EntitySpec) -> DataFrame:
         else:
             c = c.cast(type_name)
         out.append(c.alias(name))
-    return df.select(*out)
+    return out
+
+
+def apply_rules(df: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Steps 3-9 of the module doc on already-deduplicated rows."""
+    if spec.drop_nulls:
+        df = df.na.drop("any", subset=list(spec.drop_nulls))
+    return df.select(*_silver_values(spec))
 
 
 def clean_by_rules(df: DataFrame, spec: EntitySpec, on_error: str = "raise") -> DataFrame:
@@ -135,3 +141,24 @@ def clean_by_rules(df: DataFrame, spec: EntitySpec, on_error: str = "raise") ->
     conformed = conform_raw(df, spec, on_error)
     survivors = latest_per_key(conformed, spec.keys, spec.tiebreak, spec.landing_col)
     return apply_rules(survivors, spec)
+
+
+ORIGIN_DDL = "origin string, dropped boolean"
+
+
+def clean_with_origin(df: DataFrame, spec: EntitySpec, on_error: str = "raise") -> DataFrame:
+    """Like ``clean_by_rules``, with the landing file of each row as ``origin``.
+
+    Survivors without a required value stay, marked as ``dropped``: a record of an older file that
+    arrives later must lose to them too.
+    """
+    survivors = latest_per_key(conform_raw(df, spec, on_error), spec.keys, spec.tiebreak, spec.landing_col)
+    missing = F.lit(False)
+    for name in spec.drop_nulls:
+        missing = missing | F.col(name).isNull()
+    return survivors.select(*_silver_values(spec), F.col(spec.landing_col).alias("origin"), missing.alias("dropped"))
+
+
+def newest_origin(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows cleaned with their origin, the one of the latest landing file per key; NULL keys are one key."""
+    return latest_per_key(target.unionByName(source), keys, tiebreak=[], landing_col="origin")

@@ -5,25 +5,29 @@ A lake root holds::
     <root>/landing/<entity>_<date>.json            JSON as landed, one file per name
     <root>/bronze/<entity>/landing_file=<name>/    Parquet, every field as text
     <root>/load_log/                               one row per load attempt
-    <root>/silver/<entity>/                        typed current state
-    <root>/gold/<report>/                          reports, overwritten per run
+    <root>/silver/<entity>/                        typed current state, versioned
+    <root>/gold/<report>/                          reports, versioned, overwritten per run
 
 Every step is idempotent, so an interrupted run is finished by running it
-again: landed names load once, silver merges by key (NULL keys matched as
-equal by default, so a rerun adds no copy of a NULL-keyed row) and gold is
-overwritten.
+again: landed names load once, silver merges by key and gold is overwritten.
+
+Silver is kept up to date from new files alone. Each row remembers its landing file, and so does
+a record that cleaning drops, so whatever arrives late loses to records of later-dated files. The
+table's version also notes the last load attempt that it holds; a refresh reads only bronze files loaded
+after it. The result equals cleaning all of bronze again. NULL keys are one key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.columns import landing_date
-from adlake.operators.cleaning import EntitySpec, clean_by_rules
+from adlake.operators.cleaning import ORIGIN_DDL, EntitySpec, clean_with_origin, newest_origin
 from adlake.operators.merge import change_summary, check_unique_keys
 from adlake.plans.quality import landed_names, retry_failed_loads
 from adlake.plans.reports import AD_FORMAT_PERFORMANCE_SQL as _AFP_SQL
@@ -38,10 +42,13 @@ from adlake.plans.reports import (
 from adlake.plans.silver import SILVER_CTES_SQL, clean_entity, clean_sql
 from adlake.presets import ENTITIES, ENTITY_ORDER
 from adlake.session import ensure_utc, new_run_dir
-from adlake.sources.bronze import LoadLog, load_new_files, read_bronze
-from adlake.sources.landing import land_json
+from adlake.sources import tables
+from adlake.sources.bronze import LoadLog, bronze_path, load_new_files, read_bronze, read_bronze_files
+from adlake.sources.catalog import create_schema, name_bronze, name_table
+from adlake.sources.files import exists
+from adlake.sources.landing import LANDING_COL, land_json
 from adlake.sources.raw import read_raw, read_table
-from adlake.sources.tables import create_table, merge_into_table, overwrite_table
+from adlake.sources.tables import create_table, merge_into_table, overwrite_table, table_version
 
 # A field that first appears in later landing files: impression files dated
 # before 2025-04-01 carry no device field.
@@ -58,10 +65,14 @@ class Lake:
 
     ``entities`` maps names to specs, parents first; add a spec of your own and it is landed,
     loaded and refreshed like the six built-in ones. The gold reports need those six.
+
+    With ``schemas``, a prefix, the tables also have lasting names in Spark's catalog, such as
+    ``<schemas>silver.ads``. Every step brings the names of the tables that it writes up to date.
     """
 
     def __init__(self, spark: SparkSession, root: str, load_history: DataFrame | None = None,
-                 entities: Mapping[str, EntitySpec] = ENTITIES) -> None:
+                 entities: Mapping[str, EntitySpec] = ENTITIES, schemas: str | None = None,
+                 ids_per_bucket: int = tables.IDS_PER_BUCKET) -> None:
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,6 +80,8 @@ class Lake:
         self.landing = f"{self.root}/landing"
         self.bronze = f"{self.root}/bronze"
         self.log = LoadLog(spark, f"{self.root}/load_log", load_history)
+        self.schemas = schemas
+        self.ids_per_bucket = ids_per_bucket
 
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"
@@ -78,13 +91,60 @@ class Lake:
 
     def create_tables(self) -> None:
         """Create the fixed-schema silver and gold tables if absent; existing rows stay."""
+        if self.schemas is not None:
+            for layer in ("bronze", "silver", "gold"):
+                create_schema(self.spark, f"{self.schemas}{layer}")
         for entity, spec in self.entities.items():
-            create_table(self.spark, self.silver(entity), spec.silver_ddl)
-        for report, ddl in GOLD_TABLES.items():
+            create_table(self.spark, self.silver(entity), self.stored_ddl(entity), spec.keys)
+            self.name("silver", entity)
+            self.name("bronze", entity)
+        for report, ddl in self.reports().items():
             create_table(self.spark, self.gold(report), ddl)
-
-    def read_silver(self, entity: str) -> DataFrame:
-        return self.spark.read.parquet(self.silver(entity))
+            self.name("gold", report)
+
+    def reports(self) -> dict[str, str]:
+        """Gold tables and their columns; they need the six built-in entities."""
+        return GOLD_TABLES if set(ENTITY_ORDER) <= set(self.entities) else {}
+
+    def stored_ddl(self, entity: str) -> str:
+        """Columns of a stored silver table: those of silver, and where a row is from."""
+        return f"{self.entities[entity].silver_ddl}, {ORIGIN_DDL}"
+
+    def name(self, layer: str, table: str) -> None:
+        """Bring a table's name in the catalog up to date, if the lake has names."""
+        if self.schemas is None:
+            return
+        name = f"`{self.schemas}{layer}`.`{table}`"
+        if layer == "silver":
+            name_table(self.spark, name, self.silver(table), self.entities[table].silver_names, "NOT dropped")
+        elif layer == "gold":
+            name_table(self.spark, name, self.gold(table))
+        else:
+            folder = bronze_path(self.bronze, table)
+            name_bronze(self.spark, name, folder, [*self.entities[table].keys, LANDING_COL], exists(self.spark, folder))
+
+    def silver_view(self, entity: str) -> Callable[[DataFrame], DataFrame]:
+        """From stored silver rows to the table that readers see."""
+        return lambda stored: stored.where("NOT dropped").select(*self.entities[entity].silver_names)
+
+    def read_silver(self, entity: str, version: int | None = None) -> DataFrame:
+        """The entity's current silver rows, or those of an earlier version."""
+        return self.silver_view(entity)(tables.read_table(self.spark, self.silver(entity), version))
+
+    def read_gold(self, report: str) -> DataFrame:
+        return tables.read_table(self.spark, self.gold(report))
+
+    def existing_tables(self) -> dict[tuple[str, str], DataFrame]:
+        """Every table of the lake that is there, by layer and name."""
+        found = {}
+        for layer, names, read in (("bronze", self.entities, lambda e: read_bronze(self.spark, self.bronze, e)),
+                                   ("silver", self.entities, self.read_silver), ("gold", self.reports(), self.read_gold)):
+            for name in names:
+                try:
+                    found[layer, name] = read(name)
+                except (AnalysisException, FileNotFoundError):
+                    continue  # not created yet
+        return found
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Name every existing table of the lake as a session view for SQL.
@@ -92,17 +152,10 @@ class Lake:
         Views are ``<prefix>bronze_<entity>``, ``<prefix>silver_<entity>`` and
         ``<prefix>gold_<report>``; tables not created yet are skipped.
         """
-        tables = [(f"bronze_{e}", f"{self.bronze}/{e}", True) for e in self.entities]
-        tables += [(f"silver_{e}", self.silver(e), False) for e in self.entities]
-        tables += [(f"gold_{r}", self.gold(r), False) for r in GOLD_TABLES]
         named = []
-        for name, path, merge in tables:
-            try:
-                df = self.spark.read.option("mergeSchema", str(merge).lower()).parquet(path)
-            except AnalysisException:
-                continue
-            df.createOrReplaceTempView(f"{prefix}{name}")
-            named.append(f"{prefix}{name}")
+        for (layer, table), df in self.existing_tables().items():
+            named.append(f"{prefix}{layer}_{table}")
+            df.createOrReplaceTempView(named[-1])
         return named
 
 
@@ -120,22 +173,35 @@ def load_all(lake: Lake, entities: Iterable[str] | None = None) -> DataFrame:
     out = None
     for entity in entities or lake.entities:
         loaded = load_new_files(lake.spark, lake.landing, lake.bronze, entity, lake.log)
+        lake.name("bronze", entity)
         out = loaded if out is None else out.unionByName(loaded)
     return out
 
 
 def refresh_silver(lake: Lake, sources: Mapping[str, DataFrame] | None = None,
-                   entities: Iterable[str] | None = None, null_safe: bool = True) -> None:
-    """Clean each entity (from bronze unless ``sources`` are given) and merge it into silver by key.
+                   entities: Iterable[str] | None = None) -> dict[str, list[str]]:
+    """Clean the records of newly loaded files, or of ``sources``, and merge them into silver by key.
 
-    Each entity is committed separately.
+    Each entity is committed separately. Returns the bronze files read per entity.
     """
+    read = {}
     for entity in entities or lake.entities:
-        spec = lake.entities[entity]
-        src = sources[entity] if sources is not None else read_bronze(lake.spark, lake.bronze, entity)
+        spec, path = lake.entities[entity], lake.silver(entity)
+        latest = table_version(lake.spark, path)
+        note = latest.note if latest else {}
+        if sources is not None:
+            rows, read[entity] = sources[entity], []
+        else:
+            fresh = lake.log.loaded_since(entity, note.get("attempt", 0))
+            read[entity] = sorted(fresh)
+            if not fresh:
+                continue
+            rows, note = read_bronze_files(lake.spark, lake.bronze, entity, fresh), {"attempt": max(fresh.values())}
         # Survivor selection leaves one row per key, so the merge needs no duplicate-key check.
-        merge_into_table(lake.spark, clean_by_rules(src, spec), lake.silver(entity), spec.keys, spec.silver_ddl,
-                         null_safe=null_safe, unique_source=True)
+        merge_into_table(lake.spark, clean_with_origin(rows, spec), path, spec.keys, lake.stored_ddl(entity), unique_source=True,
+                         combine=partial(newest_origin, keys=spec.keys), note=note, ids_per_bucket=lake.ids_per_bucket)
+        lake.name("silver", entity)
+    return read
 
 
 def rebuild_gold(lake: Lake, period: tuple[str, str] = DEFAULT_PERIOD) -> None:
@@ -144,20 +210,13 @@ def rebuild_gold(lake: Lake, period: tuple[str, str] = DEFAULT_PERIOD) -> None:
                     lake.gold("ad_format_performance"), AD_FORMAT_PERFORMANCE_DDL)
     overwrite_table(lake.spark, advertiser_impressions(s["advertisers"], s["campaigns"], s["ads"], s["impressions"]),
                     lake.gold("advertiser_impressions"), ADVERTISER_IMPRESSIONS_DDL)
+    for report in GOLD_TABLES:
+        lake.name("gold", report)
 
 
 def table_counts(lake: Lake) -> DataFrame:
     """Row count of every bronze, silver and gold table (one small job)."""
-    tables = [("bronze", e, f"{lake.bronze}/{e}") for e in lake.entities]
-    tables += [("silver", e, lake.silver(e)) for e in lake.entities]
-    tables += [("gold", r, lake.gold(r)) for r in GOLD_TABLES]
-    parts = []
-    for layer, name, path in tables:
-        try:
-            df = lake.spark.read.parquet(path)
-        except AnalysisException:
-            continue  # not created yet: counts as empty
-        parts.append(df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name")))
+    parts = [df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name")) for (layer, name), df in lake.existing_tables().items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -240,7 +299,7 @@ def bronze_schema_evolution_query(spark: SparkSession, data_dir: str) -> DataFra
 def refresh_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and merge all six entities into empty silver tables; rows per silver table."""
     lake = Lake(spark, new_run_dir(spark, "lake"))
-    refresh_silver(lake, sources=_raw_tables(spark, data_dir), null_safe=False)
+    refresh_silver(lake, sources=_raw_tables(spark, data_dir))
     parts = [lake.read_silver(e).select(F.lit(e).alias("entity")) for e in ENTITY_ORDER]
     union = parts[0]
     for p in parts[1:]:
@@ -276,13 +335,10 @@ def _upsert_twice(spark: SparkSession, data_dir: str, entity: str, null_safe: bo
     spec = ENTITIES[entity]
     early, late = _split_by_landing(read_raw(spark, data_dir, entity), UPSERT_CUTOFF)
     path = f"{new_run_dir(spark, 'silver')}/{entity}"
-    overwrite_table(spark, clean_entity(early, entity), path, spec.silver_ddl)
+    overwrite_table(spark, clean_entity(early, entity), path, spec.silver_ddl, spec.keys)
     source = clean_entity(late, entity)
-    merge_into_table(spark, source, path, spec.keys, spec.silver_ddl, null_safe=null_safe)
-    first = spark.read.parquet(path)
-    n1 = first.count()
-    merge_into_table(spark, source, path, spec.keys, spec.silver_ddl, null_safe=null_safe)
-    result = spark.read.parquet(path)
+    n1 = merge_into_table(spark, source, path, spec.keys, spec.silver_ddl, null_safe=null_safe).count()
+    result = merge_into_table(spark, source, path, spec.keys, spec.silver_ddl, null_safe=null_safe)
     if null_safe and result.count() != n1:
         raise AssertionError("rerunning the merge changed the table")
     return result

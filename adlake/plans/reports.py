@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlake.functions.columns import exact_sum, round_half_up, utc_midnight
 from adlake.plans.silver import SILVER_CTES_SQL, Silver
 from adlake.session import ensure_utc, new_run_dir
-from adlake.sources.tables import overwrite_table
+from adlake.sources.tables import overwrite_table, read_table
 
 # Standing period of the gold format report, start and end dates inclusive.
 DEFAULT_PERIOD = ("2025-01-01", "2027-12-31")
@@ -124,8 +124,7 @@ def advertiser_impressions(advertisers: DataFrame, campaigns: DataFrame, ads: Da
 
 def publish(spark: SparkSession, report: DataFrame, path: str, ddl: str, order: list) -> DataFrame:
     """Overwrite a gold table with ``report`` and return it read back in report order."""
-    overwrite_table(spark, report, path, ddl)
-    return spark.read.parquet(path).orderBy(*order)
+    return overwrite_table(spark, report, path, ddl).orderBy(*order)
 
 
 def _ad_format_order() -> list:
@@ -183,7 +182,7 @@ def overwrite_gold_report_query(spark: SparkSession, data_dir: str) -> DataFrame
         pass
     else:
         raise AssertionError("a frame lacking a column was written over the gold table")
-    return spark.read.parquet(path).orderBy(*_ad_format_order())
+    return read_table(spark, path).orderBy(*_ad_format_order())
 
 
 # Expected-result SQL (DuckDB) for the reports; each impression with k clicks counts k times.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    """Text of a small file."""
+    stream = _file_system(spark, path).open(_path(spark, path))
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole, in one step; False if there is one already."""
+    fs, target = _file_system(spark, path), _path(spark, path)
+    draft = _path(spark, f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def partition_value(name: str) -> str:
     """``value`` of a partition folder called ``column=value``."""
     return unquote(name.split("=", 1)[1])
@@ -33,6 +56,8 @@ def partition_value(name: str) -> str:
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move one file to ``target``, replacing a file of that name in one step."""
+    if _file_system(spark, target).rename(_path(spark, source), _path(spark, target)):
+        return  # a store that doesn't replace files this way refuses, and is asked to below
     fs = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
     options[0] = getattr(fs, "Options$Rename").OVERWRITE

@@ -53,8 +53,8 @@ def land_json(df: DataFrame, landing_dir: str, entity: str, field_since: Mapping
     """Write every landing name of ``df`` as a JSON file; returns (landing_file, entity, records).
 
     NULL values are written as ``null``. ``field_since`` maps a field to the first landing date
-    that carries it; files dated earlier, or without a readable date, omit the field. The records
-    are counted in the files written.
+    that carries it; files dated earlier, or without a readable date, omit the field. The counts are
+    computed when the result is read.
     """
     data = df.where(F.col(LANDING_COL).isNotNull())
     day, names = F.coalesce(landing_date(LANDING_COL), F.lit("0001-01-01").cast("date")), []
@@ -65,6 +65,5 @@ def land_json(df: DataFrame, landing_dir: str, entity: str, field_since: Mapping
         names += _write(part.drop(*(f for f, first in (field_since or {}).items() if since is None or first > since)), landing_dir)
     if not names:
         return df.sparkSession.createDataFrame([], f"{LANDING_COL} string, entity string, records bigint")
-    lines = df.sparkSession.read.text([f"{landing_dir.rstrip('/')}/{name}" for name in names])
-    counted = lines.groupBy(F.col("_metadata.file_name").alias(LANDING_COL)).agg(F.count(F.lit(1)).alias("records"))
+    counted = data.groupBy(LANDING_COL).agg(F.count(F.lit(1)).alias("records"))
     return counted.select(LANDING_COL, entity_of_landing(LANDING_COL).alias("entity"), "records")

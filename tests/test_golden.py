@@ -6,7 +6,7 @@ import pytest
 
 from adlake.plans import reports
 from adlake.plans.silver import clean_entity
-from adlake.sources.tables import merge_into_table
+from adlake.sources.tables import merge_into_table, read_table
 from adlake.presets import ENTITIES
 
 # Made-up bronze rows (every value as landed text), all from one landing file per entity.
@@ -105,9 +105,9 @@ def test_second_refresh_repeats_the_null_click_unless_null_safe(spark, silver, t
     for _ in range(2):
         merge_into_table(spark, silver["clicks"], plain, spec.keys, spec.silver_ddl)
         merge_into_table(spark, silver["clicks"], safe, spec.keys, spec.silver_ddl, null_safe=True)
-    assert spark.read.parquet(plain).count() == 6
-    assert spark.read.parquet(safe).count() == 5
-    clicks_twice = spark.read.parquet(plain)
+    assert read_table(spark, plain).count() == 6
+    assert read_table(spark, safe).count() == 5
+    clicks_twice = read_table(spark, plain)
     again = _format_rows(reports.ad_format_performance(silver["ads"], silver["impressions"], clicks_twice,
                                                        "2025-01-01", "2025-01-02"))
     assert again[("Banner", "AR")] == (4, 2, 50.0)

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from adlake.plans import analytics, quality, reports, silver
+from adlake.plans import analytics, quality, reports
 from adlake.plans.silver import Silver
 
 
@@ -37,7 +37,7 @@ def test_no_python_and_no_cartesian(spark, small_dir, name, build):
 
 
 def test_survivor_selection_is_limited_before_the_shuffle(spark, small_dir):
-    plan = _plan(silver.clean_impressions_query(spark, small_dir))
+    plan = _plan(Silver(spark, small_dir).impressions)
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -10,7 +10,8 @@ import pytest
 from adlake.operators.merge import DuplicateKeyError
 from adlake.plans.silver import clean_entity
 from adlake.sources.bronze import LoadLog, load_new_files, read_bronze
-from adlake.sources.tables import SchemaMismatchError, create_table, merge_into_table, overwrite_table
+from adlake.sources import tables
+from adlake.sources.tables import SchemaMismatchError, create_table, merge_into_table, overwrite_table, read_table
 
 
 def _land(root: str, entity: str, name: str, text: str) -> None:
@@ -32,9 +33,9 @@ def _load(spark, root, entity="clicks"):
 def test_create_again_keeps_rows(spark, tmp_path):
     path = str(tmp_path / "t")
     assert create_table(spark, path, "id bigint, v string")
-    spark.createDataFrame([(1, "a")], "id bigint, v string").write.mode("append").parquet(path)
+    overwrite_table(spark, spark.createDataFrame([(1, "a")], "id bigint, v string"), path)
     assert not create_table(spark, path, "id bigint, v string")
-    assert spark.read.parquet(path).count() == 1
+    assert read_table(spark, path).count() == 1
 
 
 def test_both_json_forms_and_type_drift(spark, tmp_path):
@@ -98,20 +99,20 @@ def test_new_field_reaches_bronze_not_silver(spark, tmp_path):
 def test_upsert_replaces_inserts_keeps_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     ddl = "id bigint, v string"
-    spark.createDataFrame([(1, "a"), (3, "c")], ddl).write.parquet(path)
+    overwrite_table(spark, spark.createDataFrame([(1, "a"), (3, "c")], ddl), path, keys=["id"])
     source = spark.createDataFrame([(1, None), (2, "b")], ddl)
     for _ in range(2):
         merge_into_table(spark, source, path, ["id"], ddl)
-        assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, None), (2, "b"), (3, "c")]
+        assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(1, None), (2, "b"), (3, "c")]
 
 
 def test_duplicate_source_keys_fail_and_leave_target(spark, tmp_path):
     path = str(tmp_path / "t")
     ddl = "id bigint, v string"
-    spark.createDataFrame([(1, "a")], ddl).write.parquet(path)
+    overwrite_table(spark, spark.createDataFrame([(1, "a")], ddl), path, keys=["id"])
     with pytest.raises(DuplicateKeyError):
         merge_into_table(spark, spark.createDataFrame([(2, "x"), (2, "y")], ddl), path, ["id"], ddl)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
+    assert [tuple(r) for r in read_table(spark, path).collect()] == [(1, "a")]
 
 
 def test_bad_casts_fail_or_become_null(spark):
@@ -133,7 +134,7 @@ def test_overwrite_replaces_rows_and_refuses_other_columns(spark, tmp_path):
     overwrite_table(spark, spark.createDataFrame([("z", 9)], ddl), path, ddl)
     with pytest.raises(SchemaMismatchError):
         overwrite_table(spark, spark.createDataFrame([("y",)], "k string"), path, ddl)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("z", 9)]
+    assert [tuple(r) for r in read_table(spark, path).collect()] == [("z", 9)]
 
 
 def test_sql_over_a_named_result(spark):
@@ -178,23 +179,48 @@ def test_lake_tables_are_named_for_sql(spark, tmp_path):
     assert spark.sql("SELECT count(*) AS n FROM t_silver_impressions").first().n == 0
 
 
-def test_a_write_cut_short_is_finished_from_staging(spark, tmp_path, monkeypatch):
-    from adlake.sources import tables
-
+def test_a_stopped_write_leaves_the_last_version(spark, tmp_path, monkeypatch):
     path, ddl = str(tmp_path / "t"), "id bigint, v string"
-    overwrite_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], ddl), path, ddl)
+    overwrite_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], ddl), path, keys=["id"])
+    source = spark.createDataFrame([(2, "x"), (3, "c")], ddl)
 
     def stop(*_):
-        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)  # the copy had only begun
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(tables, "_copy_staged", stop)
+        m.setattr(tables, "commit", stop)  # all files are written, but don't count yet
         with pytest.raises(KeyboardInterrupt):
-            merge_into_table(spark, spark.createDataFrame([(2, "x"), (3, "c")], ddl), path, ["id"], ddl)
-    merge_into_table(spark, spark.createDataFrame([(4, "d")], ddl), path, ["id"], ddl)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "x"), (3, "c"), (4, "d")]
-    assert spark.read.parquet(f"{path}.staging").count() == 0
+            merge_into_table(spark, source, path, ["id"], ddl)
+    assert tables.version_numbers(spark, path) == [1]
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(1, "a"), (2, "b")]
+    merge_into_table(spark, source, path, ["id"], ddl)
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(1, "a"), (2, "x"), (3, "c")]
+
+
+def test_a_merge_rewrites_only_buckets_with_its_keys(spark, tmp_path):
+    path, ddl = str(tmp_path / "t"), "id bigint, v string"
+    merge = lambda rows: merge_into_table(spark, spark.createDataFrame(rows, ddl), path, ["id"], ddl, null_safe=True, ids_per_bucket=10)
+    merge([(i, "a") for i in range(10, 40)] + [(None, "a")])
+    before = tables.table_version(spark, path)
+    assert len(before.parts) == 4  # three stretches of ids, and that of the null id
+    rows = merge([(15, "b"), (45, "b"), (None, "b")])
+    after = tables.table_version(spark, path)
+    assert {p for p in before.parts if after.parts[p] == before.parts[p]} == {"key_bucket=2", "key_bucket=3"}
+    assert sorted((r.id or 0, r.v) for r in rows.where("v = 'b'").collect()) == [(0, "b"), (15, "b"), (45, "b")] and rows.count() == 32
+    changes = tables.changed_keys(spark, path, before.number, after.number, ["id"]).collect()
+    assert {(r.id, r.change) for r in changes} == {(15, "changed"), (45, "inserted"), (None, "changed")}
+
+
+def test_readers_keep_their_version_and_versions_come_back(spark, tmp_path):
+    path, ddl = str(tmp_path / "t"), "id bigint, v string"
+    overwrite_table(spark, spark.createDataFrame([(1, "a")], ddl), path)
+    reader = read_table(spark, path)
+    overwrite_table(spark, spark.createDataFrame([(2, "b")], ddl), path)
+    assert [tuple(r) for r in reader.collect()] == [(1, "a")]
+    assert [tuple(r) for r in tables.restore_table(spark, path, 1).collect()] == [(1, "a")]
+    assert [[r.id for r in read_table(spark, path, n).collect()] for n in tables.version_numbers(spark, path)] == [[1], [2], [1]]
+    with pytest.raises(tables.ConflictError):
+        tables.commit(spark, path, tables.table_version(spark, path, 2))
 
 
 def test_a_load_cut_short_before_the_log_loads_again_without_copies(spark, tmp_path):
