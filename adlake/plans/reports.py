@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.columns import exact_sum, round_half_up, utc_midnight
+from adlake.plans.facts import impression_facts
 from adlake.plans.silver import SILVER_CTES_SQL, Silver
 from adlake.session import ensure_utc, new_run_dir
-from adlake.sources.tables import overwrite_table, read_table
+from adlake.sources.tables import overwrite_table, read_table, sql_over
 
 # Standing period of the gold format report, start and end dates inclusive.
 DEFAULT_PERIOD = ("2025-01-01", "2027-12-31")
@@ -122,6 +123,40 @@ def advertiser_impressions(advertisers: DataFrame, campaigns: DataFrame, ads: Da
     ).orderBy(F.desc("total_impressions"), "advertiser_id")
 
 
+def impression_detail(s: Silver) -> DataFrame:
+    """One row per impression that reaches an advertiser: its chain, their attributes, cost and whether it was clicked."""
+    chain = (
+        s.ads.select(F.col("id").alias("ad_id"), "campaign_id", "format")
+        .join(s.campaigns.select(F.col("id").alias("campaign_id"), "advertiser_id", "channel", "objective"), "campaign_id")
+        .join(s.advertisers.select(F.col("id").alias("advertiser_id"), "advertiser_name", "industry"), "advertiser_id")
+    )
+    facts = impression_facts(s.impressions, s.clicks).select("ad_id", F.col("id").alias("impression_id"), "country", "timestamp", "cost_usd", "clicked")
+    return facts.join(chain, "ad_id")
+
+
+DETAIL_NAME = "impression_detail"
+
+# Asked of the detail by default: each advertiser beside its industry as a whole.
+INDUSTRY_BENCHMARK = f"""
+WITH totals AS (
+  SELECT advertiser_id, industry, count(*) AS impressions, sum(clicked) AS clicked, sum(CAST(cost_usd AS DECIMAL(38, 10))) AS cost
+  FROM {DETAIL_NAME} GROUP BY advertiser_id, industry
+), compared AS (
+  SELECT *, sum(impressions) OVER same AS all_impressions, sum(clicked) OVER same AS all_clicked, sum(cost) OVER same AS all_cost
+  FROM totals WINDOW same AS (PARTITION BY industry)
+)
+SELECT advertiser_id, industry, impressions,
+       clicked / impressions AS ctr, CAST(cost AS DOUBLE) / impressions * 1000 AS cpm,
+       all_clicked / all_impressions AS industry_ctr, CAST(all_cost AS DOUBLE) / all_impressions * 1000 AS industry_cpm
+FROM compared
+"""
+
+
+def ask_detail(s: Silver, query: str = INDUSTRY_BENCHMARK, name: str = DETAIL_NAME) -> DataFrame:
+    """Answer the caller's SQL over the impression detail, which the text reads as ``name``."""
+    return sql_over(impression_detail(s), query, name)
+
+
 def publish(spark: SparkSession, report: DataFrame, path: str, ddl: str, order: list) -> DataFrame:
     """Overwrite a gold table with ``report`` and return it read back in report order."""
     return overwrite_table(spark, report, path, ddl).orderBy(*order)
@@ -164,6 +199,11 @@ def advertiser_impressions_query(spark: SparkSession, data_dir: str) -> DataFram
                    ADVERTISER_IMPRESSIONS_DDL, _advertiser_order())
 
 
+def industry_benchmark_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate and cost per thousand impressions of each advertiser and of its industry."""
+    return ask_detail(Silver(spark, data_dir))
+
+
 def overwrite_gold_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the format report for two periods into one gold table; the second replaces the first.
 
@@ -231,3 +271,12 @@ ADVERTISER_IMPRESSIONS_SQL = (
     "JOIN advertisers v ON c.advertiser_id = v.id GROUP BY v.id, v.advertiser_name, v.country "
     "ORDER BY total_impressions DESC, advertiser_id"
 )
+
+INDUSTRY_BENCHMARK_SQL = (
+    f"{SILVER_CTES_SQL}, detail AS (SELECT v.id AS advertiser_id, v.industry, i.cost_usd, "
+    "EXISTS (SELECT 1 FROM clicks c WHERE c.impression_id = i.id AND c.id IS NOT NULL) AS hit FROM impressions i "
+    "JOIN ads a ON i.ad_id = a.id JOIN campaigns m ON a.campaign_id = m.id JOIN advertisers v ON m.advertiser_id = v.id), "
+    "industries AS (SELECT industry, avg(hit::INTEGER) AS ctr, sum(cost_usd) / count(*) * 1000 AS cpm FROM detail GROUP BY industry) "
+    "SELECT advertiser_id, d.industry, count(*)::BIGINT AS impressions, avg(hit::INTEGER) AS ctr, sum(cost_usd) / count(*) * 1000 AS cpm, "
+    "any_value(n.ctr) AS industry_ctr, any_value(n.cpm) AS industry_cpm FROM detail d JOIN industries n ON n.industry = d.industry GROUP BY ALL"
+)

@@ -74,3 +74,15 @@ CONVERSIONS = EntitySpec(
 ENTITIES: dict[str, EntitySpec] = {s.name: s for s in (ADVERTISERS, CAMPAIGNS, ADS, IMPRESSIONS, CLICKS, CONVERSIONS)}
 ENTITY_ORDER = ("advertisers", "campaigns", "ads", "impressions", "clicks", "conversions")
 EVENT_ENTITIES = ("impressions", "clicks", "conversions")
+
+# The viewer feed: who saw an impression. It has a key of its own and is no link of the chain above.
+EXPOSURES = EntitySpec(
+    name="exposures",
+    raw_columns=(("impression_id", "bigint"), ("viewer_id", "bigint"), ("id_type", "string")),
+    silver_columns=(("impression_id", "bigint"), ("viewer_id", "bigint"), ("id_type", "string")),
+    keys=("impression_id",),
+    drop_nulls=("impression_id", "viewer_id"),
+    fill_unknown=("id_type",),
+    trim=("id_type",),
+    upper=("id_type",),
+)

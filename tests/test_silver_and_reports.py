@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adlake.plans import reports, silver
+from adlake.plans.silver import Silver
 from tests.oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -31,3 +32,15 @@ def test_report_order(spark, small_dir):
     rows = reports.ad_format_performance_query(spark, small_dir).collect()
     keys = [(-r.ctr, r.format, r.country) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_advertisers_beside_their_industry(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(reports.industry_benchmark_query(spark, data_dir), duckdb_over(data_dir), reports.INDUSTRY_BENCHMARK_SQL)
+
+
+def test_the_detail_answers_any_question_under_any_name(spark, small_dir):
+    s = Silver(spark, small_dir)
+    got = reports.ask_detail(s, "SELECT channel, count(*) AS n FROM shown WHERE clicked = 1 GROUP BY channel", "shown").collect()
+    assert sum(r.n for r in got) == reports.impression_detail(s).where("clicked = 1").count() > 0
