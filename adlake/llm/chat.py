@@ -109,7 +109,7 @@ def digests(formatted: str, turns: list[dict]) -> dict:
 
 
 DIGESTS = pa.schema(
-    [("n_turns", pa.int32()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+    [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
 )
 
 
@@ -124,5 +124,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["conv_id"], *out.columns], ["conv_id", *DIGESTS.names])
 
     return formatted.select("conv_id", "formatted", "turns").mapInArrow(
-        read, f"conv_id {key}, n_turns int, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        read, f"conv_id {key}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
