@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.columns import landing_date
@@ -178,6 +178,19 @@ def load_all(lake: Lake, entities: Iterable[str] | None = None) -> DataFrame:
     return out
 
 
+def attempts_report(lake: Lake, loaded: DataFrame) -> DataFrame:
+    """Every attempt to load a file of this lake: its number for that file, 'loaded' or 'rejected', and records added.
+
+    ``loaded`` holds what the load runs returned.
+    """
+    order = Window.partitionBy("landing_file").orderBy("attempt_id")
+    attempts = lake.log.own_attempts().select("landing_file", "entity", F.row_number().over(order).alias("attempt"), (F.col("status") == "ok").alias("ok"))
+    added = attempts.join(loaded.select("landing_file", "records"), "landing_file", "left")
+    return added.select(
+        "landing_file", "attempt", "entity", F.when(F.col("ok"), "loaded").otherwise("rejected").alias("status"),
+        F.when(F.col("ok"), F.col("records")).otherwise(0).cast("long").alias("records"))
+
+
 def refresh_silver(lake: Lake, sources: Mapping[str, DataFrame] | None = None,
                    entities: Iterable[str] | None = None) -> dict[str, list[str]]:
     """Clean the records of newly loaded files, or of ``sources``, and merge them into silver by key.

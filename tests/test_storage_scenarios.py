@@ -84,6 +84,19 @@ def test_nothing_to_load_and_bad_files(spark, tmp_path):
     assert read_bronze(spark, os.path.join(root, "bronze"), "clicks").count() == 1
 
 
+def test_arrays_over_several_lines_load_unless_damaged(spark, tmp_path):
+    root, rows = str(tmp_path), [{"id": 1, "cost_usd": 1.5}, {"id": 2, "cost_usd": None}]
+    text = json.dumps(rows, indent=2)
+    _land(root, "clicks", "clicks_2025-01-01.json", "\n" + text)
+    _land(root, "clicks", "clicks_2025-01-02.json", text[:-8])  # made up: cut off inside the last record
+    _land(root, "clicks", "clicks_2025-01-03.json", _lines(rows))
+    loaded, log = _load(spark, root)
+    assert sorted((r.landing_file, r.records) for r in loaded.collect()) == [("clicks_2025-01-01.json", 2), ("clicks_2025-01-03.json", 2)]
+    assert [r.landing_file for r in log.attempts().where("status = 'failed'").collect()] == ["clicks_2025-01-02.json"]
+    bronze = read_bronze(spark, os.path.join(root, "bronze"), "clicks").collect()
+    assert sorted((r.id, r.cost_usd) for r in bronze if r.cost_usd) == [("1", "1.5"), ("1", "1.5")]
+
+
 def test_new_field_reaches_bronze_not_silver(spark, tmp_path):
     root = str(tmp_path)
     row = {"id": 1, "ad_id": 5, "cost_usd": 0.01, "country": "AR", "timestamp": "2025-01-01T00:00:00Z"}
