@@ -201,7 +201,7 @@ def link_components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame
     meetings = meeting_points(rows)
     sets = packed_sets(docs, meetings, size)
     near_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    links, found, most, at = None, None, 0, meetings.withColumn("component", F.col("doc"))
+    links, found, at = None, None, meetings.withColumn("component", F.col("doc"))
     for turn in range(PIVOT_ROUNDS):
         order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("rank"), "doc", "n", "component")
         pivots = at.groupBy("token").agg(F.min(order).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
@@ -209,10 +209,8 @@ def link_components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame
         shared = apart.groupBy(F.col("pivot.doc").alias("a"), F.col("doc").alias("b")).count()
         pairs = shared.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
         new = stored(checked(pairs, sets, percent), "near-links")
-        count = new.count()
-        if 100 * count <= most:  # hardly anything is left that pivots connect
+        if new.isEmpty():
             break
-        most = max(most, count)
         links = new if links is None else new.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = components(links)
         known = meetings.join(found.select(F.col("node").alias("doc"), "component"), "doc", "left")
