@@ -1,19 +1,19 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles by grouped prefixes.
 
-Two documents link when their sets of shingles are similar enough. All shingles have one order,
-rare ones first. Sets that link share several of their first shingles, their prefixes, so:
+Two documents link when their sets of shingles are similar enough. Sets that link share several
+of their first shingles, their prefixes, in any common order. So:
 
-1. documents with identical prefixes and set sizes collapse into one group, and only groups
-   meet, at the prefix shingles that they share. A group that shares too few of them with
-   any other has no link and drops out;
-2. pairs of groups expand into their members (equal sets count once), which are checked on
-   their whole sets.
+1. documents with identical prefixes and set sizes collapse into one group. A group that shares
+   too few prefix shingles with other groups has no link and drops out, mostly all documents
+   without copies;
+2. for those that stay, shingles are ordered by how many of them hold each, rare ones first,
+   which gives short prefixes that hardly ever meet by chance, and new groups;
+3. pairs of groups that share a prefix shingle and have near sizes expand into their members,
+   which are verified on their whole sets.
 
-Large groups of copies don't turn into all their pairs. At each shared shingle one document is the
-pivot that all others are compared with, and documents already connected are compared no more.
-After a few such rounds, what is left unconnected is compared pair by pair, so no link between
-components is missed. "Rare" is judged by how often shingles repeat within tasks; this sets only
-the order, never the result.
+Where more than ``CROWD`` documents meet at a shingle, as in large groups of near copies, pairs
+aren't listed. Documents connected by such shingles are compared in blocks of bounded size, every
+block with every other, and each comparison returns one row per linked document instead of its pairs.
 
 Words are runs of bytes other than ASCII white space, A-Z in lower case. A text with fewer words
 than a shingle is one shingle; one without words has an empty set and links with nothing. Null
@@ -29,6 +29,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,11 @@ from adlake.llm.fingerprints import mixed
 from adlake.llm.tables import components, probably_in, stored
 from adlake.sources.raw import read_table
 
-FREQUENT_SHINGLES = 250_000  # the most that are sent to every task: 2 MB
-PAIRS_PER_DOCUMENT = 5
-PIVOT_ROUNDS = 8
+CROWD = 6  # documents at one shingle; beyond it they are compared in blocks
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 1 << 19
+COLUMNS = 4096  # shingles that a comparison of blocks takes at a time
 BLOCK = 1 << 20
-KEPT_BYTES = 6  # of each shingle's hash, for comparing whole sets
 
 BASE = 0x9E3779B97F4A7C15
 FOLDED = np.arange(256, dtype=np.uint64) + np.uint64(1)
@@ -90,143 +91,158 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 def prefix_lengths(n: int, percent: int) -> tuple[int, int]:
     """How many first shingles of a set of ``n`` to look at, and how many of them every linked set shares.
 
-    A linked set lacks at most ``misses`` of the n, so of ``misses + more`` first ones it shares
-    ``more``; the least linked set, of percent x n, has a shorter prefix and sets the number.
+    A linked set lacks at most ``lacking`` of the n, so the other places of the prefix are shared;
+    the least linked set, of percent x n, has a shorter prefix and sets the number.
     """
     if not n:
         return 0, 0
-    least = (percent * n + 99) // 100
-    misses, misses_of_least = n - least, least - (percent * least + 99) // 100
-    return misses + misses // 2 + 1, misses_of_least // 2 + 1
 
+    def lacking(size: int) -> int:
+        return size - (percent * size + 99) // 100
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """The shingles that repeat most within batches of documents, at most ``FREQUENT_SHINGLES``."""
+    def length(size: int) -> int:
+        return min(size, 2 * lacking(size) + 1)
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
-            found, counts = np.unique(np.concatenate(sets) if sets else np.empty(0, np.uint64), return_counts=True)
-            often = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
-
-    counts = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "shingle-counts")
-    level, held = None, 0  # the lowest count that all fit from
-    for n, many in counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect():
-        held += many
-        if held > FREQUENT_SHINGLES:
-            break
-        level = n
-    if level is None:
-        return np.empty(0, np.uint64)
-    return np.sort(counts.filter(F.col("n") >= level).select("shingle").toPandas()["shingle"].to_numpy("int64").view(np.uint64))
+    least = n - lacking(n)
+    return length(n), length(least) - lacking(least)
 
 
 def set_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a key of the whole set, a key of (prefix, size), and the prefix."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
+    """Per document: set size, a key of the whole set, a key of (prefix, size), and the prefix.
+
+    Of documents with the same prefix and size, only the first in each task carries the prefix, so a
+    text copied a million times doesn't send its shingles as often.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = frequent.value
+        task, seen = TaskContext.get().partitionId(), set()
         for batch in batches:
             sizes, keys, groups, prefixes, needed = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 own = shingles(text, size)
-                late = np.zeros(len(own), bool)
-                if len(common) and len(own):
-                    late = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
                 length, least = prefix_lengths(len(own), percent)
-                needed.append(least)
-                prefix = np.concatenate([own[~late], own[late]])[:length].view(np.int64)
+                prefix = own[:length].view(np.int64)
+                group = int.from_bytes(hashlib.blake2b(prefix.tobytes() + str(len(own)).encode(), digest_size=8).digest(), "big", signed=True)
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                groups.append(int.from_bytes(hashlib.blake2b(prefix.tobytes() + str(len(own)).encode(), digest_size=8).digest(), "big", signed=True))
-                prefixes.append(prefix)
+                groups.append(group)
+                prefixes.append(None if group in seen else prefix)
+                needed.append(least)
+                seen.add(group)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.int64())],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "needed"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.int64()), pa.array([task] * len(sizes), pa.int32())],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "needed", "task"],
             )
 
     slim = docs.select(F.col("doc_id").cast("long"), "text")
-    return stored(slim.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, needed long"), "shingle-sets")
+    return stored(slim.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, needed long, task int"), "shingle-sets")
 
 
-def meeting_points(rows: DataFrame) -> DataFrame:
-    """(token, doc, n): the documents, one per distinct set, that meet at a shared prefix shingle
-    or in one group."""
+def possible_copies(rows: DataFrame) -> DataFrame:
+    """(doc_id): one document per distinct set, of the groups that share enough prefix shingles with others."""
     full = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = (F.min(c).alias(n) for c, n in (("doc_id", "doc"), ("n_shingles", "n"), ("needed", "needed")))
-    members = stored(full.groupBy("group_key", "set_key").agg(*first), "set-members")
-    tokens = full.select(F.explode("prefix").alias("token"), "group_key").repartition("token").distinct()
-    several = tokens.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
-    shared = tokens.join(several, "token").withColumn("shared", F.count("*").over(Window.partitionBy("group_key")))
-    met = shared.join(members, "group_key").filter("shared >= needed").select("token", "doc", "n")
-    together = members.withColumn("sets", F.count("*").over(Window.partitionBy("group_key"))).filter("sets > 1")
-    return stored(met.union(together.select("group_key", "doc", "n")), "shingle-meetings")
-
-
-def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    members = full.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed"))
+    at_shingle = Window.partitionBy("shingle")
+    met = full.select(F.explode("prefix").alias("shingle"), "group_key", "task").withColumn("least", F.min("group_key").over(at_shingle)).withColumn("greatest", F.max("group_key").over(at_shingle))
+    shared = met.filter("least < greatest").groupBy("group_key", "task").count().groupBy("group_key").agg(F.max("count").alias("shared"))
+    counted = members.join(shared, "group_key", "left").withColumn("sets", F.count("*").over(Window.partitionBy("group_key")))
+    return stored(counted.filter("shared >= needed OR sets > 1").select("doc_id"), "possible-copies")
+
+
+def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(doc_id, set_id, n, shingles) for the wanted documents; several sets where texts share an id."""
+    listed = F.pandas_udf(lambda texts: pd.Series([shingles(t, size).view(np.int64) for t in texts], dtype="object"), "array<long>")
+    likely = docs.select(F.col("doc_id").cast("long"), "text").filter(probably_in(wanted)(F.col("doc_id")))
+    sets = likely.join(wanted, "doc_id", "left_semi").select("doc_id", listed("text").alias("shingles"))
+    named = sets.filter(F.size("shingles") > 0).select("doc_id", F.xxhash64("shingles").alias("set_id"), F.size("shingles").cast("long").alias("n"), "shingles")
+    return stored(named.dropDuplicates(["doc_id", "set_id"]), "whole-sets")
+
+
+def meeting_points(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, held, doc_id, n, group_key): the documents at each shared prefix shingle, rare ones first."""
+    held = sets.select("doc_id", "set_id", "n", F.explode("shingles").alias("shingle")).withColumn("held", F.count("*").over(Window.partitionBy("shingle")))
+    lacking = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    shared = held.filter("held > 1").groupBy("doc_id", "set_id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    alone = F.col("n") - F.size("shared")  # these come first in the order and meet nobody
+    prefixes = shared.withColumn("places", (lacking + 1 - alone).cast("int")).filter("places > 0").withColumn("prefix", F.slice("shared", 1, F.col("places")))
+    grouped = prefixes.select("doc_id", "n", F.when(alone == 0, F.xxhash64("prefix", "n")).otherwise(F.xxhash64("prefix", "n", "set_id")).alias("group_key"), F.explode("prefix").alias("at"))
+    return stored(grouped.select("at.shingle", "at.held", "doc_id", "n", "group_key"), "shingle-meetings")
+
+
+def links_of_pairs(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): linked documents among the members of group pairs that share a prefix shingle."""
+    one, other = (places.select("shingle", F.col("group_key").alias(f"group_{x}"), F.col("n").alias(f"n_{x}")).distinct() for x in "ab")
+    near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    groups = one.join(other, "shingle").filter((F.col("group_a") <= F.col("group_b")) & near_size).select("group_a", "group_b").distinct()
+    members = places.select("group_key", "doc_id").distinct()
+    a, b = (members.select(F.col("group_key").alias(f"group_{x}"), F.col("doc_id").alias(x)) for x in "ab")
+    pairs = groups.join(a, "group_a").join(b, "group_b").filter("group_a < group_b OR a < b").select("a", "b")
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
-        for a, b in zip(left, right, strict=True):
-            n, m = len(a) // KEPT_BYTES, len(b) // KEPT_BYTES
-            both = np.sort(np.concatenate([np.frombuffer(a, f"V{KEPT_BYTES}"), np.frombuffer(b, f"V{KEPT_BYTES}")]).view(np.uint8).reshape(-1, KEPT_BYTES) @ PLACES)
+        for x, y in zip(left, right, strict=True):
+            both = np.sort(np.concatenate([x, y]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            out.append(100 * shared >= percent * (n + m - shared))
+            out.append(100 * shared >= percent * (len(both) - shared))
         return pd.Series(out, dtype=bool)
 
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    return pairs.join(b, "b").join(a, "a").filter(F.pandas_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
-
-
-PLACES = (np.uint64(1) << (np.arange(KEPT_BYTES, dtype=np.uint64) * np.uint64(8))).astype(np.uint64)
-
-
-def packed_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(doc_id, shingles) for the wanted documents, each hash cut to its ``KEPT_BYTES`` high bytes."""
-    pack = lambda text: shingles(text, size).view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :].tobytes()
-    packed = F.pandas_udf(lambda texts: pd.Series([pack(t) for t in texts], dtype="object"), "binary")
-    ids = wanted.select(F.col("doc").alias("doc_id")).distinct()
-    likely = docs.select(F.col("doc_id").cast("long"), "text").filter(probably_in(ids)(F.col("doc_id")))
-    slim = likely.join(ids, "doc_id", "left_semi")
-    return stored(slim.select("doc_id", packed("text").alias("shingles")), "whole-sets")
+    set_a, set_b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    return pairs.join(set_b, "b").join(set_a, "a").filter(F.pandas_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
+
+
+def linked_to(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set on the left links with each on the right."""
+    sizes = np.array([len(s) for s in left + right])
+    shingle, owner = np.concatenate(left + right), np.repeat(np.arange(len(sizes)), sizes)
+    _, column, held = np.unique(shingle, return_inverse=True, return_counts=True)
+    several = held > 1
+    column, owner = (np.cumsum(several) - 1)[column[several[column]]], owner[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sizes), COLUMNS), np.float32)
+        holds[owner[first:last], column[first:last] - start] = 1
+        shared += holds[: len(left)] @ holds[len(left) :].T
+    return 100 * shared >= percent * (sizes[: len(left), None] + sizes[None, len(left) :] - shared)
+
+
+def links_of_crowds(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each linked document with the least one that links lead to, within two blocks at a time."""
+    firsts = places.groupBy("shingle").agg(F.min("doc_id").alias("b"))
+    crowds = components(places.join(firsts, "shingle").select(F.col("doc_id").alias("a"), "b")).withColumnRenamed("node", "doc_id")
+    sized = stored(crowds.join(sets, "doc_id"), "crowds")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("long")
+    placed = sized.join(sized.groupBy("component").agg(blocks.alias("blocks")), "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = met.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "shingles")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("doc_id")
+        lower = (cell["own"] == cell["low"]).to_numpy()
+        upper = (cell["own"] == cell["high"]).to_numpy()
+        ids, own_sets = cell["doc_id"].to_numpy(), cell["shingles"].to_numpy()
+        least = ids.copy()
+        if lower.any() and upper.any():
+            linked = linked_to(list(own_sets[lower]), list(own_sets[upper]), percent)
+            before = None
+            while before is None or (before != least).any():
+                before = least.copy()
+                least[upper] = np.minimum(least[upper], np.where(linked, least[lower][:, None], ids[-1]).min(axis=0))
+                least[lower] = np.minimum(least[lower], np.where(linked, least[upper][None, :], ids[-1]).min(axis=1))
+        return pd.DataFrame({"a": ids, "b": least})[ids != least]
+
+    return cells.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def link_components(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Per-document set rows, and (node, component) for all linked documents with distinct sets."""
     rows = set_rows(docs, size, percent)
-    meetings = meeting_points(rows)
-    sets = packed_sets(docs, meetings, size)
-    near_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    links, found, at = None, None, meetings.withColumn("component", F.col("doc"))
-    for turn in range(PIVOT_ROUNDS):
-        order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("rank"), "doc", "n", "component")
-        pivots = at.groupBy("token").agg(F.min(order).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        apart = at.join(pivots.select("token", "pivot"), "token").filter((F.col("component") != F.col("pivot.component")) & near_size(F.col("n"), F.col("pivot.n")))
-        shared = apart.groupBy(F.col("pivot.doc").alias("a"), F.col("doc").alias("b")).count()
-        pairs = shared.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        new = stored(checked(pairs, sets, percent), "near-links")
-        if new.isEmpty():
-            break
-        links = new if links is None else new.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        found = components(links)
-        known = meetings.join(found.select(F.col("node").alias("doc"), "component"), "doc", "left")
-        at = known.withColumn("component", F.coalesce("component", "doc"))
-        per_part = at.groupBy("token", "component").count().groupBy("token").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        left, docs_met = per_part.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2), F.sum("all")).first()
-        if left <= PAIRS_PER_DOCUMENT * docs_met:
-            break
-    mixed_tokens = at.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token")
-    rest = at.join(mixed_tokens, "token")
-    one, other = (rest.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "component"))) for x in "ab")
-    pairs = one.join(other, "token").filter((F.col("component_a") < F.col("component_b")) & near_size(F.col("n_a"), F.col("n_b")))
-    last = checked(pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct(), sets, percent)
-    if found is None:
-        return rows, components(last)
-    return rows, components(last.union(found.select("node", "component")))
+    sets = whole_sets(docs, possible_copies(rows), size)
+    places = meeting_points(sets, percent)
+    few, many = places.filter(F.col("held") <= CROWD), places.filter(F.col("held") > CROWD)
+    return rows, components(links_of_pairs(few, sets, percent).union(links_of_crowds(many, sets, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -61,6 +61,29 @@ def test_near_duplicate_groups_equal_brute_force(spark, size, percent):
     assert got == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_several_blocks_equal_one_block(spark, monkeypatch):
+    rng = random.Random(5)
+    base = words(rng, 60)
+    texts = []
+    for _ in range(40):
+        own = list(base)
+        for _ in range(rng.randint(1, 3)):
+            own[rng.randrange(60)] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    df = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string")
+    whole = sorted(shingle_join.near_duplicate_groups(df).collect())
+    assert 1 < len({r.component_id for r in whole}) < 40
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", 7)
+    assert sorted(shingle_join.near_duplicate_groups(df).collect()) == whole
+
+
+def test_documents_that_share_an_id_are_one_when_links_are_followed(spark):
+    one, other = (" ".join(words(random.Random(seed), 50)) for seed in (1, 2))
+    rows = [(1, one), (2, one + " more"), (2, other), (3, other + " more"), (3, other + " more"), (4, None)]
+    found = shingle_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 1), (3, 1), (3, 1), (4, 4)]
+
+
 @pytest.mark.parametrize("largest", [16_384, 2])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, largest):
     monkeypatch.setattr(repeats, "LARGEST_GROUP", largest)  # 2: nearly every core is counted by hash
