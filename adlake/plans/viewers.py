@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from adlake.sources.raw import read_raw
 
 LOOKBACK_HOURS = 168
 SLICE_HOURS = 24
+FREQUENCY_CAP = 2  # impressions of a campaign per viewer within LOOKBACK_HOURS
 HOUR = 3_600_000_000  # microseconds
 SHARE = "decimal(38,18)"  # shares are summed exactly, so that differences of running sums are too
 
@@ -45,6 +50,63 @@ def campaign_reach_frequency(s: Silver) -> DataFrame:
     return totals.select("*", F.when(F.col("reach") > 0, F.col("identified") / F.col("reach")).alias("frequency"))
 
 
+def campaign_audience_overlap(s: Silver) -> DataFrame:
+    """Pairs of an advertiser's campaigns with viewers in common, and the shared part of the smaller audience.
+
+    Viewers who saw the same campaigns of an advertiser are counted together before pairs are formed, so
+    the pairs grow with the different combinations of campaigns, not with the viewers.
+    """
+    per_ad = seen_impressions(s).filter("viewer_id IS NOT NULL").select("ad_id", "viewer_id").distinct()
+    chain = s.ads.select(F.col("id").alias("ad_id"), "campaign_id").join(s.campaigns.select(F.col("id").alias("campaign_id"), "advertiser_id"), "campaign_id")
+    audiences = per_ad.join(chain, "ad_id").filter("advertiser_id IS NOT NULL")
+    seen = audiences.groupBy("advertiser_id", "viewer_id").agg(F.sort_array(F.collect_set("campaign_id")).alias("seen"))
+    counted = seen.groupBy("advertiser_id", "seen").agg(F.count(F.lit(1)).alias("viewers"))
+    one = counted.select("*", F.explode("seen").alias("campaign_a"))
+    # A campaign's pair with itself is its reach.
+    both = one.select("*", F.explode(F.filter("seen", lambda c: c >= F.col("campaign_a"))).alias("campaign_b"))
+    shared = both.groupBy("advertiser_id", "campaign_a", "campaign_b").agg(F.sum("viewers").alias("shared"))
+    reach_a, reach_b = (shared.filter("campaign_a = campaign_b").select(f"campaign_{x}", F.col("shared").alias(f"reach_{x}")) for x in "ab")
+    pairs = shared.filter("campaign_a < campaign_b").join(reach_a, "campaign_a").join(reach_b, "campaign_b")
+    return pairs.select("campaign_a", "campaign_b", "advertiser_id", "reach_a", "reach_b", "shared", (F.col("shared") / F.least("reach_a", "reach_b")).alias("overlap"))
+
+
+def beyond_cap(seen: DataFrame, cap: int = FREQUENCY_CAP, hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """The rows of ``seen`` (campaign_id, viewer_id, at, id, cost_usd) that a frequency cap would have cut.
+
+    An impression is cut if the viewer was served ``cap`` others of the campaign less than ``hours`` before;
+    cut ones don't count. Each viewer's impressions pass in order of time and id, and only the last
+    ``cap`` served times are held.
+    """
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, served = None, deque(maxlen=cap)
+        for frame in frames:
+            beyond = []
+            for campaign, viewer, at in zip(frame["campaign_id"], frame["viewer_id"], frame["at"], strict=True):
+                if (campaign, viewer) != current:
+                    current = (campaign, viewer)
+                    served.clear()
+                beyond.append(len(served) == cap and at - served[0] < hours * HOUR)
+                if not beyond[-1]:
+                    served.append(at)
+            yield frame[pd.Series(beyond, index=frame.index, dtype=bool)]
+
+    key = ["campaign_id", "viewer_id"]
+    return seen.repartition(*key).sortWithinPartitions(*key, "at", "id").mapInPandas(cut, seen.schema)
+
+
+def frequency_cap_simulation(s: Silver) -> DataFrame:
+    """What a frequency cap would have cut from each campaign: impressions, their clicks and the cost of both."""
+    chain = s.ads.select(F.col("id").alias("ad_id"), "campaign_id").join(s.campaigns.select(F.col("id").alias("campaign_id")), "campaign_id")
+    totals = s.impressions.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).join(chain, "ad_id").groupBy("campaign_id").agg(F.sum("n").alias("impressions"))
+    known = seen_impressions(s).filter("viewer_id IS NOT NULL AND timestamp IS NOT NULL").join(chain, "ad_id")
+    cut = beyond_cap(known.select("campaign_id", "viewer_id", F.unix_micros("timestamp").alias("at"), "id", "cost_usd"))
+    clicks = s.clicks.filter("id IS NOT NULL").groupBy(F.col("impression_id").alias("id")).agg(F.count(F.lit(1)).alias("clicks"), F.sum("cost_usd").alias("click_cost"))
+    cost = F.coalesce("cost_usd", F.lit(0.0)) + F.coalesce("click_cost", F.lit(0.0))
+    lost = cut.join(clicks, "id", "left").groupBy("campaign_id").agg(F.count(F.lit(1)).alias("cut"), F.sum("clicks").alias("lost_clicks"), F.sum(cost).alias("saved"))
+    return totals.join(lost, "campaign_id", "left").fillna(0, ["cut", "lost_clicks", "saved"])
+
+
 def share_among_touches(touches: DataFrame, conversions: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Each touch with the conversions that it helped and its share of them and of their value.
 
@@ -107,6 +169,16 @@ def campaign_reach_frequency_query(spark: SparkSession, data_dir: str) -> DataFr
     return campaign_reach_frequency(Silver(spark, data_dir))
 
 
+def campaign_audience_overlap_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns of one advertiser that reach the same viewers."""
+    return campaign_audience_overlap(Silver(spark, data_dir))
+
+
+def frequency_cap_simulation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two impressions a week per viewer would have saved and cost each campaign."""
+    return frequency_cap_simulation(Silver(spark, data_dir))
+
+
 def multi_touch_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit per ad for all conversions of viewers who saw it in the week before."""
     return multi_touch_attribution(Silver(spark, data_dir))
@@ -129,6 +201,33 @@ CAMPAIGN_REACH_FREQUENCY_SQL = (
     "LEFT JOIN exposures e ON e.impression_id = i.id GROUP BY m.id"
 )
 
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = (
+    f"{_SEEN_SQL}, audience AS (SELECT DISTINCT m.id AS campaign_id, m.advertiser_id, e.viewer_id FROM impressions i JOIN ads a ON i.ad_id = a.id "
+    "JOIN campaigns m ON a.campaign_id = m.id JOIN exposures e ON e.impression_id = i.id), "
+    "reach AS (SELECT campaign_id, count(*)::BIGINT AS n FROM audience GROUP BY campaign_id), "
+    "pairs AS (SELECT x.campaign_id AS a, y.campaign_id AS b, x.advertiser_id, count(*)::BIGINT AS shared FROM audience x JOIN audience y "
+    "ON x.viewer_id = y.viewer_id AND x.advertiser_id = y.advertiser_id AND x.campaign_id < y.campaign_id GROUP BY ALL) "
+    "SELECT a AS campaign_a, b AS campaign_b, advertiser_id, r.n AS reach_a, q.n AS reach_b, shared, shared / least(r.n, q.n) AS overlap "
+    "FROM pairs JOIN reach r ON r.campaign_id = a JOIN reach q ON q.campaign_id = b"
+)
+
+# Walks along each viewer's impressions of a campaign; s1 and s2 are the last two served times.
+FREQUENCY_CAP_SIMULATION_SQL = (
+    f"{_SEEN_SQL.replace('WITH ', 'WITH RECURSIVE ', 1)}, shown AS (SELECT i.id, i.cost_usd, i.timestamp AS t, m.id AS campaign_id, e.viewer_id FROM impressions i "
+    "JOIN ads a ON i.ad_id = a.id JOIN campaigns m ON a.campaign_id = m.id LEFT JOIN exposures e ON e.impression_id = i.id), "
+    "queue AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY campaign_id, viewer_id ORDER BY t, id) AS k FROM shown WHERE viewer_id IS NOT NULL AND t IS NOT NULL), "
+    "walk AS (SELECT campaign_id, viewer_id, k, id, cost_usd, NULL::TIMESTAMP AS s1, t::TIMESTAMP AS s2, false AS cut FROM queue WHERE k = 1 "
+    "UNION ALL SELECT campaign_id, viewer_id, k, id, cost_usd, CASE WHEN cut THEN s1 ELSE s2 END, CASE WHEN cut THEN s2 ELSE t END, cut FROM ("
+    "SELECT q.campaign_id, q.viewer_id, q.k, q.id, q.cost_usd, w.s1, w.s2, q.t::TIMESTAMP AS t, "
+    f"coalesce(q.t::TIMESTAMP < w.s1 + INTERVAL {LOOKBACK_HOURS} HOUR, false) AS cut "
+    "FROM walk w JOIN queue q ON q.campaign_id = w.campaign_id AND q.viewer_id = w.viewer_id AND q.k = w.k + 1)), "
+    "lost AS (SELECT impression_id, count(*) AS n, sum(cost_usd) AS cost FROM clicks WHERE id IS NOT NULL GROUP BY impression_id), "
+    "gone AS (SELECT campaign_id, count(*) AS cut, sum(coalesce(n, 0)) AS clicks, sum(coalesce(cost_usd, 0) + coalesce(cost, 0)) AS saved "
+    "FROM walk LEFT JOIN lost ON impression_id = id WHERE cut GROUP BY campaign_id) "
+    "SELECT campaign_id, count(*)::BIGINT AS impressions, coalesce(any_value(cut), 0)::BIGINT AS cut, coalesce(any_value(clicks), 0)::BIGINT AS lost_clicks, "
+    "coalesce(any_value(saved), 0.0)::DOUBLE AS saved FROM shown LEFT JOIN gone USING (campaign_id) GROUP BY campaign_id"
+)
+
 MULTI_TOUCH_ATTRIBUTION_SQL = (
     f"{_SEEN_SQL}, sold AS (SELECT v.id, v.value_usd, v.timestamp AS t, e.viewer_id FROM conversions v JOIN clicks c ON v.click_id = c.id "
     "JOIN impressions i ON c.impression_id = i.id JOIN exposures e ON e.impression_id = i.id "

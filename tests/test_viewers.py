@@ -9,7 +9,7 @@ import pytest
 from adlake.plans import viewers
 from tests.oracle import assert_same_rows, duckdb_over
 
-NAMES = ["onboard_new_entity", "campaign_reach_frequency", "multi_touch_attribution"]
+NAMES = ["onboard_new_entity", "campaign_reach_frequency", "campaign_audience_overlap", "frequency_cap_simulation", "multi_touch_attribution"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -20,6 +20,15 @@ def test_matches_expected_sql(spark, name, folder, request):
     assert_same_rows(query(spark, data_dir), duckdb_over(data_dir), getattr(viewers, f"{name.upper()}_SQL"))
 
 
+def test_a_cut_impression_does_not_count_towards_the_cap(spark):
+    hour = viewers.HOUR
+    # Made-up impressions of two viewers: (viewer, hours, id).
+    seen = [(1, 0, 1), (1, 0, 2), (1, 0, 3), (1, 167, 4), (1, 168, 5), (1, 169, 6), (1, 170, 7), (2, 5, 8)]
+    rows = [(9, viewer, at * hour, i, 0.5) for viewer, at, i in seen]
+    cut = viewers.beyond_cap(spark.createDataFrame(rows, "campaign_id long, viewer_id long, at long, id long, cost_usd double"))
+    assert sorted(r.id for r in cut.collect()) == [3, 4, 7]
+
+
 def test_shares_equal_brute_force(spark):
     rng, hour = random.Random(1), viewers.HOUR
     # Made-up events of three viewers, one of them busy; some exactly at the ends of the week.
