@@ -40,7 +40,8 @@ def _write(df: DataFrame, landing_dir: str) -> list[str]:
     """Write one file per landing name and return the names."""
     spark, part_dir = df.sparkSession, f"{landing_dir.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(parts, LANDING_COL).write.option("ignoreNullFields", "false").partitionBy(LANDING_COL).json(part_dir)
+    # Dealt by a hash of the name: rows that a join has dealt by name would stay in place, a large file split over tasks.
+    df.repartition(parts, F.xxhash64(LANDING_COL)).write.option("ignoreNullFields", "false").partitionBy(LANDING_COL).json(part_dir)
     names = []
     for folder in list_names(spark, part_dir):
         (part,) = list_names(spark, f"{part_dir}/{folder}")

@@ -11,6 +11,7 @@ from adlake.operators.merge import DuplicateKeyError
 from adlake.plans.silver import clean_entity
 from adlake.sources.bronze import LoadLog, load_new_files, read_bronze
 from adlake.sources import tables
+from adlake.sources.landing import land_json
 from adlake.sources.tables import SchemaMismatchError, create_table, merge_into_table, overwrite_table, read_table
 
 
@@ -270,6 +271,23 @@ def test_landing_writes_one_plain_file_per_name_and_replaces_it(spark, tmp_path)
     assert json.loads((tmp_path / "clicks_2025-02-01.json").read_text()) == {"id": 2, "device": "tv"}
 
 
+def test_a_landing_file_stays_one_file_after_a_skewed_join(spark, tmp_path):
+    settings = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.skewJoin.skewedPartitionFactor": "1",
+                "adaptive.advisoryPartitionSizeInBytes": "1k", "autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(f"spark.sql.{k}") for k in settings}
+    rows = spark.range(0, 40000, 1, 8).selectExpr("id", "concat('clicks_2025-01-0', if(id % 100 = 0, id % 7 + 2, 1), '.json') AS landing_file")
+    known = spark.createDataFrame([("clicks_2024-12-31.json",)], "landing_file string")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+        land_json(rows.join(known, "landing_file", "left_anti"), str(tmp_path / "landing"), "clicks")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+    assert len(os.listdir(tmp_path / "landing")) >= 8
+    assert spark.read.json(str(tmp_path / "landing/clicks_*.json")).count() == 40000
+
+
 def test_an_entity_of_ones_own_reaches_silver(spark, tmp_path):
     from adlake.operators.cleaning import EntitySpec
     from adlake.plans.etl import Lake, load_all, refresh_silver
