@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from adlake.operators.merge import DuplicateKeyError
 from adlake.plans.silver import clean_entity
@@ -288,6 +289,22 @@ def test_a_landing_file_stays_one_file_after_a_skewed_join(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "landing/clicks_*.json")).count() == 40000
 
 
+def test_arrays_with_a_record_a_line_are_not_read_as_one_text(spark, tmp_path, monkeypatch):
+    root, read = str(tmp_path), []
+    rows = [json.dumps({"id": i, "note": "a, ] [ {"}) for i in range(5)]
+    # Made-up files: a whole array, one cut off in its last record, one without its end, one with a comma missing.
+    _land(root, "clicks", "clicks_2025-01-01.json", "[\n" + ",\n".join(rows) + "\n]\n")
+    _land(root, "clicks", "clicks_2025-01-02.json", ("[\n" + ",\n".join(rows) + "\n]")[:-6])
+    _land(root, "clicks", "clicks_2025-01-03.json", "[\n" + ",\n".join(rows) + "\n")
+    _land(root, "clicks", "clicks_2025-01-04.json", "[\n" + rows[0] + "\n" + ",\n".join(rows[1:]) + ",\n]\n")
+    text = DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, paths, wholetext=False, **kw: (
+        read.extend(paths if wholetext else []), text(self, paths, wholetext=wholetext, **kw))[1])
+    loaded, _ = _load(spark, root)
+    assert [(r.landing_file, r.records) for r in loaded.collect()] == [("clicks_2025-01-01.json", 5)]
+    assert [p[-7:-5] for p in read] == ["04"]
+
+
 def test_an_entity_of_ones_own_reaches_silver(spark, tmp_path):
     from adlake.operators.cleaning import EntitySpec
     from adlake.plans.etl import Lake, load_all, refresh_silver
