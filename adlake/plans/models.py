@@ -3,7 +3,8 @@
 Features are categorical attributes of the impression's ad and campaign,
 its viewer country and its UTC hour, one-hot encoded; nothing derived from
 clicks feeds a click model. Training and scoring are distributed; only
-model coefficients reach the driver.
+model coefficients reach the driver. Fitting reads its rows many times, so
+they are joined once and stored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from adlake.functions.columns import utc_date, utc_midnight
 from adlake.plans.facts import ad_dimension, impression_facts
 from adlake.plans.silver import Silver
+from adlake.session import stored
 
 TRAIN_BEFORE = "2025-06-01"
 CATEGORICAL = ["format", "channel", "objective", "country", "hour"]
@@ -53,16 +55,31 @@ def _impression_features(s: Silver, impressions: DataFrame) -> DataFrame:
         {"_format": "format", "_channel": "channel", "_objective": "objective"})
 
 
+def _weighted_penalty(cells: DataFrame) -> float:
+    """Factor on a penalty that makes a fit on weighted cells equal one on their single rows.
+
+    The penalty goes by the features' sample variance, whose divisor is n - 1 for n single rows,
+    but n - sum(weight^2) / n for weighted ones.
+    """
+    n, squares = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
+    return (n - squares / n) / (n - 1) if n and squares < n * n else 1.0
+
+
 def click_prediction_model(s: Silver, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """Logistic model of P(click); scores impressions timed on or after ``train_before``."""
+    """Logistic model of P(click); scores impressions timed on or after ``train_before``.
+
+    Impressions alike in all features and the label train as one row with their number as weight,
+    so fitting costs as much as there are combinations, however many impressions there are.
+    """
     cutoff = utc_midnight(F.lit(train_before).cast("date"))
     facts = impression_facts(s.impressions.where(F.col("timestamp").isNotNull()), s.clicks)
-    data = _categories(_impression_features(s, facts), CATEGORICAL).withColumn("label", F.col("clicked").cast("double"))
-    train = data.where(F.col("timestamp") < cutoff)
-    test = data.where(F.col("timestamp") >= cutoff)
-    model = Pipeline(stages=[*_one_hot(CATEGORICAL),
-                             LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=50)]).fit(train)
-    scored = model.transform(test)
+    cats = [f"{c}_cat" for c in CATEGORICAL]
+    data = stored(_categories(_impression_features(s, facts), CATEGORICAL).select(
+        "id", *cats, F.col("clicked").cast("double").alias("label"), (F.col("timestamp") < cutoff).alias("train")), "click-features")
+    cells = stored(data.where("train").groupBy(*cats, "label").agg(F.count(F.lit(1)).cast("double").alias("weight")), "click-cells")
+    model = Pipeline(stages=[*_one_hot(CATEGORICAL), LogisticRegression(
+        regParam=0.01 * _weighted_penalty(cells), elasticNetParam=0.0, maxIter=50, weightCol="weight")]).fit(cells)
+    scored = model.transform(data.where("NOT train"))
     return scored.select("id", vector_to_array("probability")[1].alias("p_click"))
 
 
