@@ -92,8 +92,8 @@ def conversion_value_regression(s: Silver, train_before: str = TRAIN_BEFORE) ->
     imp = s.impressions.select(F.col("id").alias("impression_id"), "ad_id", "country")
     dims = ad_dimension(s.ads, s.campaigns).select("ad_id", "format", "channel", "objective")
     j = conv.join(clk, "click_id").join(imp, "impression_id").join(dims, "ad_id").where(F.col("conv_ts").isNotNull())
-    j = _categories(j.withColumn("hour", F.hour("conv_ts").cast("string")), CATEGORICAL).withColumn(
-        "label", F.col("value_usd"))
+    j = stored(_categories(j.withColumn("hour", F.hour("conv_ts").cast("string")), CATEGORICAL).select(
+        "id", "conv_ts", *[f"{c}_cat" for c in CATEGORICAL], F.col("value_usd").alias("label")), "conversion-features")
     train = j.where(F.col("conv_ts") < cutoff)
     test = j.where(F.col("conv_ts") >= cutoff)
     glm = GeneralizedLinearRegression(family="poisson", link="log", regParam=0.1, maxIter=50)

@@ -88,7 +88,7 @@ def _made_up_silver(spark, n: int = 400) -> tuple[SimpleNamespace, object]:
     ), reads
 
 
-@pytest.mark.parametrize("model", [models.click_prediction_model])
+@pytest.mark.parametrize("model", [models.click_prediction_model, models.conversion_value_regression])
 def test_fitting_reads_impressions_once(spark, model):
     silver, reads = _made_up_silver(spark)
     assert model(silver).count() > 0
