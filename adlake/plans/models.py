@@ -108,7 +108,7 @@ def ad_performance_kmeans(s: Silver, k: int = 4, seed: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("impressions"), (F.sum("clicked") / F.count(F.lit(1))).alias("ctr"),
         F.avg("cost_usd").alias("avg_cost"))
     per_ad = per_ad.join(s.ads.select(F.col("id").alias("ad_id")), "ad_id")
-    per_ad = per_ad.withColumn("log_impressions", F.log1p("impressions"))
+    per_ad = stored(per_ad.withColumn("log_impressions", F.log1p("impressions")), "ad-features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["log_impressions", "ctr", "avg_cost"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

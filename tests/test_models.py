@@ -95,6 +95,13 @@ def test_fitting_reads_impressions_once(spark, model):
     assert 0 < reads.value <= 400
 
 
+def test_segments_join_impressions_once(spark):
+    silver, reads = _made_up_silver(spark)
+    silver.impressions = silver.impressions.withColumn("cost_usd", F.length("country") / 4)
+    assert models.ad_performance_kmeans(silver, k=2).count() == 8
+    assert 0 < reads.value <= 400
+
+
 def test_click_model_equals_a_fit_on_single_impressions(spark):
     silver, _ = _made_up_silver(spark)
     facts = models.impression_facts(silver.impressions, silver.clicks)
