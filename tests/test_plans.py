@@ -49,3 +49,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 def test_global_top_k_is_a_bounded_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in _plan(analytics.top_ads_by_impression_share(Silver(spark, small_dir)))
+
+
+def test_copies_are_looked_for_in_rows_dealt_by_key(spark, small_dir):
+    plan = _plan(quality.duplicate_events_audit_query(spark, small_dir))
+    assert plan.count("REPARTITION_BY_COL") >= 6  # whole rows and ids of three event tables
