@@ -1,5 +1,5 @@
 """Physical-plan properties of the headline queries: no Python in the hot path, no cartesian
-products, pruned scans, and survivor selection limited before the shuffle."""
+products, pruned scans, and survivors selected among rows dealt by key."""
 
 from __future__ import annotations
 
@@ -38,7 +38,15 @@ def test_no_python_and_no_cartesian(spark, small_dir, name, build):
 
 def test_survivor_selection_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(Silver(spark, small_dir).impressions)
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # One shuffle, of rows by key; the limit follows it, as one before it would sort whole pieces of files.
+    assert plan.count("WindowGroupLimit") == 1 and "Final" in plan and plan.count("Exchange") == 1
+    assert plan.index("WindowGroupLimit") < plan.index("REPARTITION_BY_COL")
+
+
+def test_rows_are_dealt_by_key_before_any_are_sorted(spark, small_dir):
+    plan = _plan(Silver(spark, small_dir).impressions)
+    before = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "Sort [" in plan and "Sort [" not in before and "WindowGroupLimit" not in before
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
